@@ -32,6 +32,7 @@ from tidyload.datasets import (
 from tidyload.functions import parse_amount, parse_timestamp, parse_whole, without_token
 from tidyload.operators.dedup import first_per_key
 from tidyload.operators.integrity import keep_referenced
+from tidyload.plans import sqltext as _q
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:
@@ -132,3 +133,13 @@ def dedup_reviews(raw: DataFrame) -> DataFrame:
 def clean_reviews(raw: DataFrame, parent_ids: DataFrame) -> DataFrame:
     """Reviews as a load stores them: dedup first, then only rows with a known parent order."""
     return keep_referenced(dedup_reviews(raw), parent_ids, ["order_id"]).select(*REVIEW_COLUMNS)
+
+
+# Reference SQL of the cleaned batches (DuckDB, over views named like the input tables).
+
+CLEAN_ORDERS_SQL = _q.with_ctes(_q.ORDERS_CTES, "SELECT * FROM clean_orders")
+CLEAN_PAYMENTS_SQL = _q.with_ctes(_q.PAYMENTS_CTES, "SELECT * FROM clean_payments")
+CLEAN_REVIEWS_SQL = _q.with_ctes(_q.REVIEWS_CTES, "SELECT * FROM clean_reviews")
+CLEAN_ORDER_UPDATES_SQL = _q.with_ctes(
+    [_q.typed_orders_cte("typed_updates", "order_updates")],
+    "SELECT DISTINCT * FROM typed_updates")

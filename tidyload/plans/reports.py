@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidyload.functions import letter_terms
 from tidyload.operators.summary import average, count_by, top_k
+from tidyload.plans import sqltext as _q
 
 MONEY = "decimal(28,2)"
 
@@ -261,3 +262,145 @@ def review_comment_terms(reviews: DataFrame, k: int = 100) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(F.col("occurrences").desc(), "term")).alias("rank"),
         "term", "occurrences", "reviews")
+
+
+# Reference SQL (DuckDB, over views named like the input tables) ---------------------
+
+ORDERS_BY_STATUS_SQL = _q.with_ctes(_q.ORDERS_CTES, """
+SELECT order_status, count(*) AS status_count FROM stored_orders GROUP BY order_status""")
+
+TOP_PAYMENT_TYPES_SQL = _q.with_ctes(_q.PAYMENTS_CTES, """
+SELECT payment_type, count(*) AS payment_count FROM clean_payments GROUP BY payment_type
+ORDER BY payment_count DESC, payment_type ASC NULLS FIRST LIMIT 3""")
+
+TOP_REVIEW_SCORES_SQL = _q.with_ctes(_q.REVIEWS_CTES, """
+SELECT review_score, count(*) AS orders_count FROM clean_reviews GROUP BY review_score
+ORDER BY orders_count DESC, review_score LIMIT 3""")
+
+ORDERS_WITH_MOST_PAYMENTS_SQL = _q.with_ctes(_q.PAYMENTS_CTES, """
+SELECT order_id, count(*) AS payment_count FROM clean_payments GROUP BY order_id
+ORDER BY payment_count DESC, order_id LIMIT 3""")
+
+AVERAGE_REVIEW_SCORE_SQL = _q.with_ctes(_q.REVIEWS_CTES, """
+SELECT CAST(round(CAST(sum(review_score) AS DECIMAL(38,10)) / count(*), 4) AS DOUBLE) AS average_review_score
+FROM clean_reviews""")
+
+MONTHLY_ORDERS_BY_STATUS_SQL = _q.with_ctes(_q.ORDERS_CTES, """
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month, order_status,
+       count(*) AS order_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY strftime(order_purchase_timestamp, '%Y-%m')) AS share
+FROM stored_orders GROUP BY 1, 2""")
+
+DELIVERY_PERFORMANCE_BY_MONTH_SQL = _q.with_ctes(_q.ORDERS_CTES, """
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month,
+       count(*) AS delivered_orders,
+       count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date) AS late_orders,
+       count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date) / count(*) AS late_share,
+       avg((epoch(order_delivered_customer_date) - epoch(order_purchase_timestamp)) / 86400.0) AS avg_delivery_days
+FROM stored_orders
+WHERE order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL
+  AND order_estimated_delivery_date IS NOT NULL
+GROUP BY 1""")
+
+CUSTOMER_ORDER_COUNTS_SQL = _q.with_ctes(_q.ORDERS_CTES, """
+SELECT customer_id, count(*) AS order_count, min(order_purchase_timestamp) AS first_purchase,
+       max(order_purchase_timestamp) AS last_purchase
+FROM stored_orders GROUP BY customer_id""")
+
+CUSTOMER_COHORT_RETENTION_SQL = _q.with_ctes(_q.ORDERS_CTES + [
+    """active AS (SELECT DISTINCT customer_id, date_trunc('month', order_purchase_timestamp) AS m
+       FROM stored_orders WHERE customer_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL)""",
+    "firsts AS (SELECT customer_id, min(m) AS cohort FROM active GROUP BY customer_id)",
+    "sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY cohort)",
+], """
+SELECT strftime(f.cohort, '%Y-%m') AS cohort_month,
+       CAST(date_diff('month', f.cohort, a.m) AS INTEGER) AS month_offset,
+       count(*) AS active_customers, any_value(s.cohort_size) AS cohort_size
+FROM active a JOIN firsts f USING (customer_id) JOIN sizes s ON s.cohort = f.cohort
+GROUP BY 1, 2""")
+
+ORDERS_WITHOUT_REVIEW_SQL = _q.with_ctes(_q.ALL_CTES, """
+SELECT order_id, order_status, order_purchase_timestamp FROM stored_orders s
+WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM clean_reviews r WHERE r.order_id = s.order_id)""")
+
+ORDERS_WITHOUT_PAYMENT_SQL = _q.with_ctes(_q.ALL_CTES, """
+SELECT order_id, order_status, order_purchase_timestamp FROM stored_orders s
+WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM clean_payments p WHERE p.order_id = s.order_id)""")
+
+PAYMENT_VALUE_BY_TYPE_SQL = _q.with_ctes(_q.PAYMENTS_CTES, """
+SELECT payment_type, count(*) AS payment_count, CAST(sum(payment_value) AS DECIMAL(28,2)) AS total_value,
+       CAST(sum(payment_value) AS DOUBLE) / count(*) AS avg_value,
+       count(*) FILTER (WHERE payment_value = 0) AS zero_count
+FROM clean_payments GROUP BY payment_type""")
+
+ORDER_PAYMENT_TOTALS_SQL = _q.with_ctes(_q.PAYMENTS_CTES, """
+SELECT order_id, count(*) AS payments, CAST(sum(payment_value) AS DECIMAL(28,2)) AS total_value,
+       max(payment_installments) AS max_installments, count(DISTINCT payment_type) AS type_count
+FROM clean_payments GROUP BY order_id""")
+
+INSTALLMENTS_BY_PAYMENT_TYPE_SQL = _q.with_ctes(_q.PAYMENTS_CTES, """
+SELECT payment_type, payment_installments, count(*) AS payment_count,
+       CAST(sum(payment_value) AS DECIMAL(28,2)) AS total_value
+FROM clean_payments GROUP BY 1, 2""")
+
+MULTI_METHOD_ORDERS_SQL = _q.with_ctes(_q.PAYMENTS_CTES, """
+SELECT order_id, list_sort(list(DISTINCT payment_type) FILTER (WHERE payment_type IS NOT NULL)) AS types,
+       count(*) AS payments, CAST(sum(payment_value) AS DECIMAL(28,2)) AS total_value
+FROM clean_payments GROUP BY order_id HAVING count(DISTINCT payment_type) >= 2""")
+
+PAYMENT_SEQUENCE_GAPS_SQL = _q.with_ctes(_q.PAYMENTS_CTES, """
+SELECT order_id, count(*) AS payments, min(payment_sequential) AS min_sequential,
+       max(payment_sequential) AS max_sequential
+FROM clean_payments GROUP BY order_id
+HAVING list_sort(list(payment_sequential)) <> generate_series(1, count(*))""")
+
+TOP_CUSTOMERS_BY_SPEND_SQL = _q.with_ctes(_q.ALL_CTES + [
+    """spend AS (SELECT o.customer_id, CAST(sum(p.payment_value) AS DECIMAL(28,2)) AS total_value,
+       count(DISTINCT p.order_id) AS orders
+       FROM clean_payments p JOIN stored_orders o ON p.order_id = o.order_id
+       WHERE o.customer_id IS NOT NULL GROUP BY o.customer_id)""",
+], """
+SELECT CAST(row_number() OVER (ORDER BY total_value DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, total_value, orders
+FROM spend ORDER BY total_value DESC, customer_id LIMIT 10""")
+
+DAILY_REVENUE_RUNNING_TOTAL_SQL = _q.with_ctes(_q.ALL_CTES + [
+    """days AS (SELECT CAST(o.order_purchase_timestamp AS DATE) AS purchase_day,
+       CAST(sum(p.payment_value) AS DECIMAL(28,2)) AS day_value
+       FROM clean_payments p JOIN stored_orders o ON p.order_id = o.order_id
+       WHERE o.order_purchase_timestamp IS NOT NULL GROUP BY 1)""",
+], """
+SELECT purchase_day, day_value,
+       CAST(sum(day_value) OVER (ORDER BY purchase_day ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,2)) AS running_total
+FROM days""")
+
+REVIEW_RESPONSE_TIMES_SQL = _q.with_ctes(_q.REVIEWS_CTES, """
+SELECT strftime(review_creation_date, '%Y-%m') AS creation_month, count(*) AS reviews,
+       count(review_answer_timestamp) AS answered,
+       avg((epoch(review_answer_timestamp) - epoch(CAST(review_creation_date AS TIMESTAMP))) / 3600.0)
+         FILTER (WHERE review_answer_timestamp IS NOT NULL AND review_creation_date IS NOT NULL)
+         AS avg_response_hours,
+       count(*) FILTER (WHERE review_answer_timestamp < CAST(review_creation_date AS TIMESTAMP))
+         AS answered_before_created
+FROM clean_reviews GROUP BY 1""")
+
+REVIEW_SCORE_BY_DELIVERY_DELAY_SQL = _q.with_ctes(_q.ALL_CTES, """
+SELECT CASE WHEN o.order_delivered_customer_date IS NULL OR o.order_estimated_delivery_date IS NULL
+            THEN 'not_delivered'
+            WHEN o.order_delivered_customer_date <= o.order_estimated_delivery_date THEN 'on_time'
+            WHEN o.order_delivered_customer_date <= o.order_estimated_delivery_date + INTERVAL 7 DAY
+            THEN 'late_1_7'
+            ELSE 'late_over_7' END AS bucket,
+       count(*) AS reviews, avg(r.review_score) AS avg_score,
+       count(*) FILTER (WHERE r.review_score IN (1, 2)) / count(*) AS low_share
+FROM clean_reviews r JOIN stored_orders o ON r.order_id = o.order_id GROUP BY 1""")
+
+REVIEW_COMMENT_TERMS_SQL = _q.with_ctes(_q.REVIEWS_CTES + [
+    """msgs AS (SELECT row_number() OVER () AS rid, review_comment_message AS m FROM clean_reviews
+       WHERE review_comment_message IS NOT NULL)""",
+    "terms AS (SELECT rid, lower(unnest(regexp_extract_all(m, '\\p{L}+'))) AS term FROM msgs)",
+    """counted AS (SELECT term, count(*) AS occurrences, count(DISTINCT rid) AS reviews
+       FROM terms GROUP BY term)""",
+], """
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, term) AS INTEGER) AS rank, term, occurrences, reviews
+FROM counted ORDER BY occurrences DESC, term LIMIT 100""")
