@@ -17,6 +17,7 @@ from tidyload.operators.dedup import duplicate_count
 from tidyload.operators.integrity import orphans
 from tidyload.operators.summary import preview, profile_columns
 from tidyload.plans import clean
+from tidyload.plans import sqltext as _q
 
 FEED_KEYS = {
     "order_feed": ["order_id"],
@@ -254,3 +255,159 @@ def file_landing_audit(feeds: dict[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("table_name"), "source_file", "landed_at", "raw_rows", "distinct_rows",
             (F.col("raw_rows") - F.col("distinct_rows")).alias("repeated_rows"), "max_source_row"))
     return _union(out)
+
+
+# Reference SQL (DuckDB, over views named like the input tables) ---------------------
+
+_FEED_TEXT = {
+    "order_feed": _q.ORDER_COLS,
+    "order_updates": _q.ORDER_COLS,
+    "payment_feed": _q.PAYMENT_COLS,
+    "review_feed": _q.REVIEW_COLS,
+}
+_TIME = {"order_feed": _q.ORDER_TS, "order_updates": _q.ORDER_TS,
+         "review_feed": ["review_creation_date", "review_answer_timestamp"]}
+_INT_RE = "[+-]?[0-9]+"
+_NUM_RE = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+NULL_TOKEN_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE {c} IN {_q.TOKENS}) AS token_count FROM {t}"
+    for t, cols in _FEED_TEXT.items() for c in cols)
+
+TIMESTAMP_PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({_q.ts(c)}) AS good_count, "
+    f"count(*) FILTER (WHERE {_q.nt(c)} IS NOT NULL AND {_q.ts(c)} IS NULL) AS bad_count, "
+    f"min({_q.ts(c)}) AS min_value, max({_q.ts(c)}) AS max_value FROM {t}"
+    for t, cols in _TIME.items() for c in cols)
+
+
+def _infer(t: str, c: str) -> str:
+    v = _q.nt(c)
+    not_int = f"count(*) FILTER (WHERE {v} IS NOT NULL AND NOT (regexp_full_match({v}, '{_INT_RE}') " \
+              f"AND try_cast({v} AS BIGINT) IS NOT NULL))"
+    not_num = f"count(*) FILTER (WHERE {v} IS NOT NULL AND NOT regexp_full_match({v}, '{_NUM_RE}'))"
+    return (f"SELECT '{t}' AS table_name, '{c}' AS column_name, CASE WHEN count({v}) = 0 THEN 'double' "
+            f"WHEN {not_int} = 0 THEN 'bigint' WHEN {not_num} = 0 THEN 'double' ELSE 'string' END "
+            f"AS inferred_type, count({v}) AS non_null_count FROM {t}")
+
+
+INFER_FEED_COLUMN_TYPES_SQL = "\nUNION ALL\n".join(
+    _infer(t, c) for t, cols in _FEED_TEXT.items() for c in cols)
+
+_PROFILE_COLUMNS = {
+    **{t: [("source_file", "string"), ("source_row", "bigint"), ("landed_at", "timestamp_ntz")]
+       + [(c, "string") for c in cols] for t, cols in _FEED_TEXT.items()},
+    "order_store": [(c, "string") for c in _q.ORDER_COLS[:3]] + [(c, "timestamp_ntz") for c in _q.ORDER_TS],
+}
+FEED_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS ordinal, "
+    f"'{ty}' AS data_type, count(*) AS row_count, count({c}) AS non_null_count FROM {t}"
+    for t, cols in _PROFILE_COLUMNS.items() for i, (c, ty) in enumerate(cols))
+
+FEED_PREVIEW_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM (SELECT '{t}' AS table_name, CAST(row_number() OVER (ORDER BY source_file, source_row) "
+    f"AS INTEGER) AS preview_rank, source_file, source_row, landed_at FROM {t}) WHERE preview_rank <= 5"
+    for t in _FEED_TEXT)
+
+
+def _dup_stage(table: str, stage: str, source: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    null_part = " OR ".join(f"{x} IS NULL" for x in keys)
+    return (f"SELECT '{table}' AS table_name, '{stage}' AS stage, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count, "
+            f"count(*) AS distinct_keys, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS surplus_rows, "
+            f"CAST(coalesce(sum(n - 1) FILTER (WHERE has_null), 0) AS BIGINT) AS null_key_surplus "
+            f"FROM (SELECT {k}, count(*) AS n, bool_or({null_part}) AS has_null FROM {source} GROUP BY {k})")
+
+
+DUPLICATE_KEY_COUNTS_SQL = _q.with_ctes(_q.ALL_CTES + [
+    f"raw_orders AS (SELECT {_q.nt('order_id')} AS order_id FROM order_feed)",
+    f"raw_payments AS (SELECT {_q.nt('order_id')} AS order_id, "
+    f"CAST({_q.nt('payment_sequential')} AS DOUBLE) AS payment_sequential FROM payment_feed)",
+    f"raw_reviews AS (SELECT {_q.nt('review_id')} AS review_id FROM review_feed)",
+], "\nUNION ALL\n".join([
+    _dup_stage("orders", "raw", "raw_orders", ["order_id"]),
+    _dup_stage("orders", "deduplicated", "clean_orders", ["order_id"]),
+    _dup_stage("payments", "raw", "raw_payments", ["order_id", "payment_sequential"]),
+    _dup_stage("payments", "deduplicated", "dedup_payments", ["order_id", "payment_sequential"]),
+    _dup_stage("reviews", "raw", "raw_reviews", ["review_id"]),
+    _dup_stage("reviews", "deduplicated", "dedup_reviews", ["review_id"]),
+]))
+
+NULL_KEY_ROWS_SQL = f"""
+SELECT 'order_feed' AS table_name, source_file, source_row, 'order_id' AS key_column, order_id AS raw_value
+FROM order_feed WHERE {_q.nt('order_id')} IS NULL
+UNION ALL
+SELECT 'payment_feed', source_file, source_row,
+       CASE WHEN {_q.nt('order_id')} IS NULL THEN 'order_id' ELSE 'payment_sequential' END,
+       CASE WHEN {_q.nt('order_id')} IS NULL THEN order_id ELSE payment_sequential END
+FROM payment_feed WHERE {_q.nt('order_id')} IS NULL OR {_q.nt('payment_sequential')} IS NULL
+UNION ALL
+SELECT 'review_feed', source_file, source_row, 'review_id', review_id
+FROM review_feed WHERE {_q.nt('review_id')} IS NULL"""
+
+
+def _orphans_sql(feed: str) -> str:
+    return _q.with_ctes([_q.TYPED_ORDERS, _q.CLEAN_ORDERS, _q.PARENT_IDS], f"""
+SELECT source_file, source_row, {_q.nt('order_id')} AS order_id FROM {feed}
+WHERE {_q.nt('order_id')} IS NULL OR {_q.nt('order_id')} NOT IN (SELECT order_id FROM parent_ids)""")
+
+
+ORPHAN_PAYMENTS_SQL = _orphans_sql("payment_feed")
+ORPHAN_REVIEWS_SQL = _orphans_sql("review_feed")
+
+_RAW_ORDER = ", ".join(f"{_q.nt(c)} AS {c}" for c in _q.ORDER_COLS)
+REPEATED_ORDER_ROWS_SQL = _q.with_ctes([
+    f"r AS (SELECT source_file, source_row, {_RAW_ORDER} FROM order_feed)",
+    "p AS (SELECT order_id, count(*) AS payload_count FROM (SELECT DISTINCT * EXCLUDE (source_file, source_row) "
+    "FROM r) GROUP BY order_id)",
+    """w AS (SELECT r.*, count(*) OVER (PARTITION BY order_id) AS copies,
+       first_value(source_file) OVER (PARTITION BY order_id ORDER BY source_file, source_row) AS f_file,
+       first_value(source_row) OVER (PARTITION BY order_id ORDER BY source_file, source_row) AS f_row FROM r)""",
+], """
+SELECT w.source_file, w.source_row, w.order_id, w.customer_id, w.order_status, w.copies, p.payload_count,
+       (w.source_file = w.f_file AND w.source_row = w.f_row) AS is_first
+FROM w JOIN p ON w.order_id IS NOT DISTINCT FROM p.order_id WHERE w.copies > 1""")
+
+REVIEW_ID_REUSE_SQL = f"""
+SELECT review_id, count(DISTINCT order_id) AS order_count,
+       first(order_id ORDER BY source_file, source_row) AS kept_order_id
+FROM (SELECT source_file, source_row, {_q.nt('review_id')} AS review_id, {_q.nt('order_id')} AS order_id
+      FROM review_feed) WHERE review_id IS NOT NULL
+GROUP BY review_id HAVING count(DISTINCT order_id) >= 2"""
+
+CONFLICTING_PAYMENT_COPIES_SQL = f"""
+SELECT order_id, CAST(seq AS BIGINT) AS payment_sequential, count(*) AS copies,
+       count(DISTINCT (coalesce(t, '<null>'), coalesce(i, '<null>'), coalesce(v, '<null>'),
+                       t IS NULL, i IS NULL, v IS NULL)) AS payload_count,
+       first(source_file ORDER BY source_file, source_row) AS kept_source_file,
+       first(source_row ORDER BY source_file, source_row) AS kept_source_row
+FROM (SELECT source_file, source_row, {_q.nt('order_id')} AS order_id,
+             CAST({_q.nt('payment_sequential')} AS DOUBLE) AS seq, {_q.nt('payment_type')} AS t,
+             {_q.nt('payment_installments')} AS i, {_q.nt('payment_value')} AS v FROM payment_feed)
+GROUP BY order_id, seq
+HAVING count(DISTINCT (coalesce(t, '<null>'), coalesce(i, '<null>'), coalesce(v, '<null>'),
+                       t IS NULL, i IS NULL, v IS NULL)) >= 2"""
+
+STATUS_TEXT_VARIANTS_SQL = f"""
+WITH s AS (SELECT {_q.nt('order_status')} AS raw_value FROM order_feed
+           UNION ALL SELECT {_q.nt('order_status')} FROM order_updates),
+per AS (SELECT raw_value, count(*) AS row_count,
+               lower(regexp_replace(raw_value, '^\\s+|\\s+$', '', 'g')) AS canonical
+        FROM s WHERE raw_value IS NOT NULL GROUP BY raw_value)
+SELECT canonical, raw_value, row_count FROM per
+WHERE canonical IN (SELECT canonical FROM per GROUP BY canonical HAVING count(*) >= 2)"""
+
+LATE_ARRIVING_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, strftime(landed_at, '%Y-%m') AS landed_month, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE epoch(landed_at) - epoch({_q.ts(c)}) > 604800) AS late_rows, "
+    f"count(*) FILTER (WHERE {_q.ts(c)} IS NULL) AS no_event_rows FROM {t} GROUP BY 2"
+    for t, c in [("order_feed", "order_purchase_timestamp"), ("order_updates", "order_purchase_timestamp"),
+                 ("review_feed", "review_answer_timestamp")])
+
+FILE_LANDING_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, source_file, min(landed_at) AS landed_at, count(*) AS raw_rows, "
+    f"count(DISTINCT source_row) AS distinct_rows, count(*) - count(DISTINCT source_row) AS repeated_rows, "
+    f"max(source_row) AS max_source_row FROM {t} GROUP BY source_file"
+    for t in _FEED_TEXT)

@@ -22,6 +22,7 @@ from tidyload.operators.integrity import (
 )
 from tidyload.operators.summary import table_counts
 from tidyload.plans import clean
+from tidyload.plans import sqltext as _q
 
 
 @dataclass
@@ -117,3 +118,85 @@ def stage_row_counts(b: Batches, raw: dict[str, DataFrame]) -> DataFrame:
 def store_row_counts(b: Batches) -> DataFrame:
     """Rows of each stored table after a successful full load (no earlier payments or reviews)."""
     return table_counts({"orders": b.stored_orders, "payments": b.payments, "reviews": b.reviews})
+
+
+# Reference SQL (DuckDB, over views named like the input tables) ---------------------
+
+_REQUIRED = {
+    "orders": ["order_id", "customer_id", "order_status", "order_purchase_timestamp",
+               "order_estimated_delivery_date"],
+    "payments": ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"],
+    "reviews": ["review_id", "order_id", "review_score", "review_creation_date"],
+}
+_BATCH = {"orders": "clean_orders", "payments": "clean_payments", "reviews": "clean_reviews"}
+
+_NOT_NULL_BODY = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'not_null_{c}' AS constraint_name, count(*) FILTER (WHERE {c} IS NULL) "
+    f"AS violations FROM {_BATCH[t]}" for t, cols in _REQUIRED.items() for c in cols)
+CHECK_NOT_NULL_SQL = _q.with_ctes(_q.ALL_CTES, _NOT_NULL_BODY)
+
+_PK_BODY = """
+SELECT 'orders' AS table_name, 'primary_key' AS constraint_name,
+       CAST((SELECT count(*) FROM clean_orders) - (SELECT count(*) FROM (SELECT DISTINCT order_id FROM clean_orders))
+       + (SELECT count(*) FROM clean_orders WHERE order_id IN (SELECT order_id FROM order_store)) AS BIGINT)
+       AS violations
+UNION ALL
+SELECT 'payments', 'primary_key', CAST((SELECT count(*) FROM clean_payments)
+       - (SELECT count(*) FROM (SELECT DISTINCT order_id, payment_sequential FROM clean_payments)) AS BIGINT)
+UNION ALL
+SELECT 'reviews', 'primary_key', CAST((SELECT count(*) FROM clean_reviews)
+       - (SELECT count(*) FROM (SELECT DISTINCT review_id FROM clean_reviews)) AS BIGINT)"""
+CHECK_PRIMARY_KEY_SQL = _q.with_ctes(_q.ALL_CTES, _PK_BODY)
+
+CHECK_FOREIGN_KEY_SQL = _q.with_ctes(_q.ALL_CTES, """
+SELECT 'payments' AS table_name, 'foreign_key_order_id' AS constraint_name, count(*) AS violations
+FROM dedup_payments WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM parent_ids)
+UNION ALL
+SELECT 'reviews', 'foreign_key_order_id', count(*)
+FROM dedup_reviews WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM parent_ids)""")
+
+_BOUNDS = [
+    ("orders", "order_id", "length(order_id) > 50"),
+    ("orders", "customer_id", "length(customer_id) > 50"),
+    ("orders", "order_status", "length(order_status) > 20"),
+    ("payments", "order_id", "length(order_id) > 50"),
+    ("payments", "payment_sequential", "payment_sequential NOT BETWEEN -2147483648 AND 2147483647"),
+    ("payments", "payment_type", "length(payment_type) > 20"),
+    ("payments", "payment_installments", "payment_installments NOT BETWEEN -2147483648 AND 2147483647"),
+    ("payments", "payment_value", "abs(payment_value) > 99999999.99"),
+    ("reviews", "review_id", "length(review_id) > 50"),
+    ("reviews", "order_id", "length(order_id) > 50"),
+    ("reviews", "review_score", "review_score NOT BETWEEN -128 AND 127"),
+    ("reviews", "review_comment_title", "length(review_comment_title) > 255"),
+    ("reviews", "review_comment_message", "strlen(review_comment_message) > 65535"),
+]
+_BOUNDS_BODY = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'bound_{c}' AS constraint_name, count(*) FILTER (WHERE {cond}) AS violations "
+    f"FROM {_BATCH[t]}" for t, c, cond in _BOUNDS)
+CHECK_BOUNDS_SQL = _q.with_ctes(_q.ALL_CTES, _BOUNDS_BODY)
+
+LOAD_GATE_SQL = _q.with_ctes(_q.ALL_CTES + [
+    f"checks AS ({_NOT_NULL_BODY}\nUNION ALL\n{_PK_BODY}\nUNION ALL\n{_BOUNDS_BODY})",
+    """n AS (SELECT 'orders' AS table_name, count(*) AS batch_rows FROM clean_orders
+       UNION ALL SELECT 'payments', count(*) FROM clean_payments
+       UNION ALL SELECT 'reviews', count(*) FROM clean_reviews)""",
+], """
+SELECT n.table_name, n.batch_rows, CAST(sum(c.violations) AS BIGINT) AS violations,
+       sum(c.violations) = 0 AND n.batch_rows > 0 AS may_load
+FROM n JOIN checks c ON c.table_name = n.table_name GROUP BY n.table_name, n.batch_rows""")
+
+STAGE_ROW_COUNTS_SQL = _q.with_ctes(_q.ALL_CTES, """
+SELECT 'orders' AS table_name, 'raw' AS stage, count(*) AS row_count FROM order_feed
+UNION ALL SELECT 'orders', 'deduplicated', count(*) FROM clean_orders
+UNION ALL SELECT 'orders', 'referenced', count(*) FROM clean_orders
+UNION ALL SELECT 'payments', 'raw', count(*) FROM payment_feed
+UNION ALL SELECT 'payments', 'deduplicated', count(*) FROM dedup_payments
+UNION ALL SELECT 'payments', 'referenced', count(*) FROM clean_payments
+UNION ALL SELECT 'reviews', 'raw', count(*) FROM review_feed
+UNION ALL SELECT 'reviews', 'deduplicated', count(*) FROM dedup_reviews
+UNION ALL SELECT 'reviews', 'referenced', count(*) FROM clean_reviews""")
+
+STORE_ROW_COUNTS_SQL = _q.with_ctes(_q.ALL_CTES, """
+SELECT 'orders' AS table_name, count(*) AS row_count FROM stored_orders
+UNION ALL SELECT 'payments', count(*) FROM clean_payments
+UNION ALL SELECT 'reviews', count(*) FROM clean_reviews""")
