@@ -42,3 +42,15 @@ def parse_timestamp(c: Column | str, fmt: str | None = None) -> Column:
 def parse_date(c: Column | str, fmt: str | None = None) -> Column:
     """Parse as :func:`parse_timestamp`, then keep only the calendar date."""
     return parse_timestamp(c, fmt).cast("date")
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` (zone-less values: no session time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+
+
+def as_utc_instant(c: Column | str) -> Column:
+    """A zone-less timestamp read as UTC wall time, as a zoned ``timestamp`` (for watermarks)."""
+    col = _col(c)
+    return F.make_timestamp(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col),
+                            F.second(col), F.lit("UTC"))

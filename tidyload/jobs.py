@@ -325,3 +325,16 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def store_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each stored table after a full load."""
     return checks.store_row_counts(_batches(spark, folder))
+
+
+# Exports ----------------------------------------------------------------------------
+
+def export_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned tables to a fresh folder (orders and reviews by month); rows read back."""
+    from tidyload.session import new_run_dir
+    from tidyload.sources import export
+
+    b = _batches(spark, folder)
+    out = new_run_dir(spark, "export")
+    export.export_clean_tables(b.orders, b.payments, b.reviews, out)
+    return export.export_counts(spark, out)

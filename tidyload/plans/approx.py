@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.functions import without_token
+from tidyload.functions.timestamps import micros_between
 
 QUANTILES = (0.5, 0.9, 0.99)
 # Relative standard deviation of the distinct-count sketch (2^14 registers).
@@ -41,7 +42,7 @@ def approx_payment_value_quantiles(payments: DataFrame) -> DataFrame:
 
 
 def _hours(later: str, earlier: str):
-    return (F.unix_micros(F.col(later).cast("timestamp")) - F.unix_micros(F.col(earlier).cast("timestamp"))) / 3.6e9
+    return micros_between(earlier, later) / 3.6e9
 
 
 FULFILMENT_STEPS = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidyload.datasets import FEED_TIME_COLUMNS, FILE_ORDER, LINEAGE
 from tidyload.functions import is_null_token, parse_timestamp, without_token
 from tidyload.functions.numbers import FLOAT_SHAPE, INTEGER_SHAPE
+from tidyload.functions.timestamps import micros_between
 from tidyload.operators.dedup import duplicate_count
 from tidyload.operators.integrity import orphans
 from tidyload.operators.summary import preview, profile_columns
@@ -235,8 +236,7 @@ def late_arriving_rows(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     for name, (df, event_col) in feeds.items():
         ev = parse_timestamp(without_token(event_col))
         late = ev.isNotNull() & (
-            (F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(ev.cast("timestamp")))
-            > 604800 * 1_000_000)
+            micros_between(ev, "landed_at") > 604800 * 1_000_000)
         out.append(df.groupBy(F.date_format("landed_at", "yyyy-MM").alias("landed_month")).agg(
             F.count(F.lit(1)).alias("row_count"), F.count_if(late).alias("late_rows"),
             F.count_if(ev.isNull()).alias("no_event_rows")).select(

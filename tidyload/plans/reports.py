@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyload.functions import letter_terms
+from tidyload.functions.timestamps import micros_between
 from tidyload.operators.summary import average, count_by, top_k
 from tidyload.plans import sqltext as _q
 
@@ -74,8 +75,7 @@ def delivery_performance_by_month(orders: DataFrame) -> DataFrame:
     d = orders.filter(F.col("order_purchase_timestamp").isNotNull()
                       & F.col("order_delivered_customer_date").isNotNull()
                       & F.col("order_estimated_delivery_date").isNotNull())
-    seconds = (F.unix_micros(F.col("order_delivered_customer_date").cast("timestamp"))
-               - F.unix_micros(F.col("order_purchase_timestamp").cast("timestamp"))) / 1e6
+    seconds = micros_between("order_purchase_timestamp", "order_delivered_customer_date") / 1e6
     return (d.groupBy(_month("order_purchase_timestamp").alias("purchase_month"))
             .agg(F.count(F.lit(1)).alias("delivered_orders"),
                  F.count_if(F.col("order_delivered_customer_date")
@@ -218,8 +218,7 @@ def review_response_times(reviews: DataFrame) -> DataFrame:
     midnight = F.col("review_creation_date").cast("timestamp_ntz")
     answered = F.col("review_answer_timestamp").isNotNull()
     both = answered & F.col("review_creation_date").isNotNull()
-    hours = (F.unix_micros(F.col("review_answer_timestamp").cast("timestamp"))
-             - F.unix_micros(midnight.cast("timestamp"))) / 3.6e9
+    hours = micros_between(midnight, "review_answer_timestamp") / 3.6e9
     return reviews.groupBy(_month("review_creation_date").alias("creation_month")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_if(answered).alias("answered"),
@@ -232,8 +231,7 @@ def review_score_by_delivery_delay(reviews: DataFrame, orders: DataFrame) -> Dat
     """Mean score and share of scores 1-2 per delivery-delay bucket of the reviewed order."""
     o = orders.select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
     j = reviews.select("order_id", "review_score").join(o, "order_id")
-    delay = (F.unix_micros(F.col("order_delivered_customer_date").cast("timestamp"))
-             - F.unix_micros(F.col("order_estimated_delivery_date").cast("timestamp")))
+    delay = micros_between("order_estimated_delivery_date", "order_delivered_customer_date")
     bucket = (F.when(F.col("order_delivered_customer_date").isNull()
                      | F.col("order_estimated_delivery_date").isNull(), "not_delivered")
               .when(delay <= 0, "on_time")

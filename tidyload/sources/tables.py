@@ -72,6 +72,14 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, specs: dict[str, TableSpec]) -> "Warehouse":
+        """A new warehouse at a not yet existing ``root``, with an empty table per spec."""
+        wh = cls(spark, root)
+        for name, spec in specs.items():
+            wh.write(name, spark.createDataFrame([], spec.stored_schema()), "overwrite")
+        return wh
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
