@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyload.plans import approx, audits, checks, clean, history, reports
+from tidyload.plans.checks import Batches
+from tidyload.plans import approx, audits, checks, clean, history, models, reports
+from tidyload.session import new_run_dir
+from tidyload.sources import export
 from tidyload.sources.feeds import Tables
 
 
@@ -43,8 +46,7 @@ def clean_order_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 # Shared inputs -------------------------------------------------------------------
 
-def _batches(spark: SparkSession, folder: str):
-    from tidyload.plans.checks import Batches
+def _batches(spark: SparkSession, folder: str) -> Batches:
     t = Tables(spark, folder)
     return Batches(t.order_feed, t.payment_feed, t.review_feed, t.order_store)
 
@@ -331,10 +333,21 @@ def store_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned tables to a fresh folder (orders and reviews by month); rows read back."""
-    from tidyload.session import new_run_dir
-    from tidyload.sources import export
-
     b = _batches(spark, folder)
     out = new_run_dir(spark, "export")
     export.export_clean_tables(b.orders, b.payments, b.reviews, out)
     return export.export_counts(spark, out)
+
+
+# Predictions ---------------------------------------------------------------------------
+
+def predict_late_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-delivery risk of open orders, learned from delivered ones."""
+    b = _batches(spark, folder)
+    return models.predict_late_delivery(b.stored_orders, b.payments)
+
+
+def predict_review_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted review score of delivered orders without a review."""
+    b = _batches(spark, folder)
+    return models.predict_review_score(b.reviews, b.stored_orders, b.payments)

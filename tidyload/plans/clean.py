@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from tidyload.datasets import (
     FILE_ORDER,
-    LINEAGE,
     ORDER_COLUMNS,
     ORDER_TIMESTAMPS,
     PAYMENT_COLUMNS,
@@ -35,10 +34,25 @@ from tidyload.operators.integrity import keep_referenced
 from tidyload.plans import sqltext as _q
 
 
+# Lineage columns a raw frame may carry: landed feeds have source_row and
+# landed_at, CSV files read by tidyload.sources.csv have source_offset and source_seq.
+LINEAGE_COLUMNS = ["source_file", "source_row", "landed_at", "source_offset", "source_seq"]
+CSV_ORDER = ["source_file", "source_offset", "source_seq"]
+
+
+def lineage(raw: DataFrame) -> list[str]:
+    return [c for c in LINEAGE_COLUMNS if c in raw.columns]
+
+
+def file_order(raw: DataFrame) -> list[str]:
+    """The columns giving file order: (source_file, source_row), or the CSV scan's order."""
+    return FILE_ORDER if "source_row" in raw.columns else CSV_ORDER
+
+
 def typed_orders(raw: DataFrame) -> DataFrame:
     """Lineage plus the eight order columns: tokens nulled, timestamps parsed, text exact."""
     return raw.select(
-        *LINEAGE,
+        *lineage(raw),
         *[without_token(c).alias(c) for c in ("order_id", "customer_id", "order_status")],
         *[parse_timestamp(without_token(c)).alias(c) for c in ORDER_TIMESTAMPS],
     )
@@ -46,7 +60,7 @@ def typed_orders(raw: DataFrame) -> DataFrame:
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """Typed orders, one per order id (null ids as one group), the first row in file order."""
-    return first_per_key(typed_orders(raw), ["order_id"], FILE_ORDER).select(*ORDER_COLUMNS)
+    return first_per_key(typed_orders(raw), ["order_id"], file_order(raw)).select(*ORDER_COLUMNS)
 
 
 def clean_order_updates(raw: DataFrame) -> DataFrame:
@@ -77,7 +91,7 @@ def stored_orders(order_store: DataFrame, order_feed: DataFrame) -> DataFrame:
 def typed_payments(raw: DataFrame) -> DataFrame:
     """Lineage plus typed payment columns, before filling."""
     return raw.select(
-        *LINEAGE,
+        *lineage(raw),
         without_token("order_id").alias("order_id"),
         parse_whole(without_token("payment_sequential"), "payment_sequential").alias("payment_sequential"),
         without_token("payment_type").alias("payment_type"),
@@ -91,7 +105,7 @@ def filled_payments(raw: DataFrame) -> DataFrame:
     """Typed payments with a missing sequence or instalment count as 0 and a missing amount as 0.00."""
     t = typed_payments(raw)
     return t.select(
-        *LINEAGE,
+        *lineage(raw),
         "order_id",
         F.coalesce("payment_sequential", F.lit(0).cast("bigint")).alias("payment_sequential"),
         "payment_type",
@@ -102,7 +116,7 @@ def filled_payments(raw: DataFrame) -> DataFrame:
 
 def dedup_payments(raw: DataFrame) -> DataFrame:
     """Filled payments, first row in file order per (order_id, payment_sequential), lineage kept."""
-    return first_per_key(filled_payments(raw), ["order_id", "payment_sequential"], FILE_ORDER)
+    return first_per_key(filled_payments(raw), ["order_id", "payment_sequential"], file_order(raw))
 
 
 def clean_payments(raw: DataFrame, parent_ids: DataFrame) -> DataFrame:
@@ -113,7 +127,7 @@ def clean_payments(raw: DataFrame, parent_ids: DataFrame) -> DataFrame:
 def typed_reviews(raw: DataFrame) -> DataFrame:
     """Lineage plus typed, filled review columns; title and message kept exactly."""
     return raw.select(
-        *LINEAGE,
+        *lineage(raw),
         without_token("review_id").alias("review_id"),
         without_token("order_id").alias("order_id"),
         F.coalesce(parse_whole(without_token("review_score"), "review_score", to="int"),
@@ -127,7 +141,7 @@ def typed_reviews(raw: DataFrame) -> DataFrame:
 
 def dedup_reviews(raw: DataFrame) -> DataFrame:
     """Typed reviews, first row in file order per review id, before the parent filter."""
-    return first_per_key(typed_reviews(raw), ["review_id"], FILE_ORDER)
+    return first_per_key(typed_reviews(raw), ["review_id"], file_order(raw))
 
 
 def clean_reviews(raw: DataFrame, parent_ids: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidyload.functions import without_token
 from tidyload.datasets import ORDER_COLUMNS, ORDERS, PAYMENT_COLUMNS, PAYMENTS, REVIEW_COLUMNS, REVIEWS
 from tidyload.operators.dedup import duplicate_count
 from tidyload.operators.integrity import bound_violation, keep_referenced, orphans
@@ -71,8 +72,7 @@ def load_payments(payment_feed: DataFrame, warehouse: Warehouse, parent_ids: Dat
 
 def review_audit(review_feed: DataFrame, parent_ids: DataFrame) -> dict[str, int]:
     """Raw orphan reviews and surplus rows among null review ids, in one job."""
-    raw = review_feed.select(*[F.col(c) for c in ("source_file", "source_row")],
-                             *[clean.without_token(c).alias(c) for c in ("review_id", "order_id")])
+    raw = review_feed.select(*[without_token(c).alias(c) for c in ("review_id", "order_id")])
     n_orphans = orphans(raw, parent_ids, ["order_id"]).agg(F.count(F.lit(1)).alias("v")).select(
         F.lit("raw_orphans").alias("k"), "v")
     null_dups = duplicate_count(raw.filter(F.col("review_id").isNull()), ["review_id"]).select(
