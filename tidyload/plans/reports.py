@@ -29,7 +29,7 @@ def _sum_money(c: str = "payment_value"):
     return F.sum(c).cast(MONEY)
 
 
-# The reference's five reports -------------------------------------------------
+# Core reports -------------------------------------------------------------------
 
 def orders_by_status(orders: DataFrame) -> DataFrame:
     """Orders per exact status; unordered."""
