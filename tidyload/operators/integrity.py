@@ -98,6 +98,22 @@ def check_bounds(df: DataFrame, spec: TableSpec) -> DataFrame:
     return _rows(spec.name, pairs, df)
 
 
+def row_checks(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Row count, not-null and bound violations of a batch from one aggregate pass.
+
+    Constraint names are ``__rows`` (the row count), ``not_null_<column>`` and
+    ``bound_<column>``: the checks that look at one row at a time share a
+    single scan of the batch instead of one pass each.
+    """
+    pairs = [("__rows", F.count(F.lit(1)))]
+    pairs += [(f"not_null_{c}", F.count_if(F.col(c).isNull())) for c in spec.required]
+    for c in spec.columns:
+        v = bound_violation(F.col(c.name), c)
+        if v is not None:
+            pairs.append((f"bound_{c.name}", F.count_if(v)))
+    return _rows(spec.name, pairs, df)
+
+
 def check_primary_key(df: DataFrame, spec: TableSpec, existing: DataFrame | None = None) -> DataFrame:
     """Rows minus distinct keys (all-null keys as one), plus rows whose key is already stored."""
     keys = list(spec.primary_key)

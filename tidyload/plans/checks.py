@@ -19,6 +19,7 @@ from tidyload.operators.integrity import (
     check_foreign_key as foreign_key,
     check_not_null as not_null,
     check_primary_key as primary_key,
+    row_checks,
 )
 from tidyload.operators.summary import table_counts
 from tidyload.plans import clean
@@ -93,13 +94,23 @@ def check_foreign_key(b: Batches, filtered: bool = False) -> DataFrame:
 
 
 def load_gate(b: Batches) -> DataFrame:
-    """Per table: batch rows, summed violations, and whether the batch may be appended."""
-    checks = _union([check_not_null(b), check_primary_key(b), check_bounds(b), check_foreign_key(b, filtered=True)])
-    v = checks.groupBy("table_name").agg(F.sum("violations").cast("bigint").alias("violations"))
-    n = table_counts({"orders": b.orders, "payments": b.payments, "reviews": b.reviews})
-    return n.join(v, "table_name").select(
-        "table_name", F.col("row_count").alias("batch_rows"), "violations",
-        ((F.col("violations") == 0) & (F.col("row_count") > 0)).alias("may_load"))
+    """Per table: batch rows, summed violations, and whether the batch may be appended.
+
+    Row count, not-null and bound checks of a batch come from one aggregate
+    pass; key checks add one grouping (and the stored-key semi join for orders).
+    """
+    parents = {"orders": b.parents}
+    checks = _union([
+        row_checks(b.orders, ORDERS), primary_key(b.orders, ORDERS, b.order_store),
+        row_checks(b.payments, PAYMENTS), primary_key(b.payments, PAYMENTS), foreign_key(b.payments, PAYMENTS, parents),
+        row_checks(b.reviews, REVIEWS), primary_key(b.reviews, REVIEWS), foreign_key(b.reviews, REVIEWS, parents),
+    ])
+    is_rows = F.col("constraint_name") == "__rows"
+    per = checks.groupBy("table_name").agg(
+        F.sum(F.when(is_rows, F.col("violations"))).cast("bigint").alias("batch_rows"),
+        F.sum(F.when(~is_rows, F.col("violations"))).cast("bigint").alias("violations"))
+    return per.select("table_name", "batch_rows", "violations",
+                      ((F.col("violations") == 0) & (F.col("batch_rows") > 0)).alias("may_load"))
 
 
 def stage_row_counts(b: Batches, raw: dict[str, DataFrame]) -> DataFrame:

@@ -49,13 +49,21 @@ def file_order(raw: DataFrame) -> list[str]:
     return FILE_ORDER if "source_row" in raw.columns else CSV_ORDER
 
 
+def _nulled(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Lineage plus the given text columns with null tokens as NULL.
+
+    A projection of its own: the parsers below reference each column several
+    times, and Catalyst keeps a non-trivial projection separate rather than
+    copying it into every reference, so each token test runs once per value.
+    """
+    return raw.select(*lineage(raw), *[without_token(c).alias(c) for c in columns])
+
+
 def typed_orders(raw: DataFrame) -> DataFrame:
     """Lineage plus the eight order columns: tokens nulled, timestamps parsed, text exact."""
-    return raw.select(
-        *lineage(raw),
-        *[without_token(c).alias(c) for c in ("order_id", "customer_id", "order_status")],
-        *[parse_timestamp(without_token(c)).alias(c) for c in ORDER_TIMESTAMPS],
-    )
+    n = _nulled(raw, ORDER_COLUMNS)
+    return n.select(*lineage(raw), "order_id", "customer_id", "order_status",
+                    *[parse_timestamp(c).alias(c) for c in ORDER_TIMESTAMPS])
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
@@ -90,14 +98,14 @@ def stored_orders(order_store: DataFrame, order_feed: DataFrame) -> DataFrame:
 
 def typed_payments(raw: DataFrame) -> DataFrame:
     """Lineage plus typed payment columns, before filling."""
-    return raw.select(
+    n = _nulled(raw, PAYMENT_COLUMNS)
+    return n.select(
         *lineage(raw),
-        without_token("order_id").alias("order_id"),
-        parse_whole(without_token("payment_sequential"), "payment_sequential").alias("payment_sequential"),
-        without_token("payment_type").alias("payment_type"),
-        parse_whole(without_token("payment_installments"), "payment_installments")
-        .alias("payment_installments"),
-        parse_amount(without_token("payment_value"), "payment_value").alias("payment_value"),
+        "order_id",
+        parse_whole("payment_sequential", "payment_sequential").alias("payment_sequential"),
+        "payment_type",
+        parse_whole("payment_installments", "payment_installments").alias("payment_installments"),
+        parse_amount("payment_value", "payment_value").alias("payment_value"),
     )
 
 
@@ -126,16 +134,16 @@ def clean_payments(raw: DataFrame, parent_ids: DataFrame) -> DataFrame:
 
 def typed_reviews(raw: DataFrame) -> DataFrame:
     """Lineage plus typed, filled review columns; title and message kept exactly."""
-    return raw.select(
+    n = _nulled(raw, REVIEW_COLUMNS)
+    return n.select(
         *lineage(raw),
-        without_token("review_id").alias("review_id"),
-        without_token("order_id").alias("order_id"),
-        F.coalesce(parse_whole(without_token("review_score"), "review_score", to="int"),
-                   F.lit(0)).alias("review_score"),
-        without_token("review_comment_title").alias("review_comment_title"),
-        without_token("review_comment_message").alias("review_comment_message"),
-        parse_timestamp(without_token("review_creation_date")).cast("date").alias("review_creation_date"),
-        parse_timestamp(without_token("review_answer_timestamp")).alias("review_answer_timestamp"),
+        "review_id",
+        "order_id",
+        F.coalesce(parse_whole("review_score", "review_score", to="int"), F.lit(0)).alias("review_score"),
+        "review_comment_title",
+        "review_comment_message",
+        parse_timestamp("review_creation_date").cast("date").alias("review_creation_date"),
+        parse_timestamp("review_answer_timestamp").alias("review_answer_timestamp"),
     )
 
 

@@ -59,11 +59,11 @@ def append_jdbc(batch: DataFrame, target: JdbcTarget, spec: TableSpec, *, batch_
                 num_partitions: int = 8, parents: dict[str, DataFrame] | None = None) -> int:
     """Check a cleaned batch and append it to a JDBC table in batches of ``batch_size`` rows."""
     staged = stage(batch.select(*spec.column_names))
-    results = [(r.constraint_name, int(r.violations)) for r in run_checks(staged, spec, None, parents).collect()]
-    bad = [(c, n) for c, n in results if n > 0]
+    results = dict((r.constraint_name, int(r.violations)) for r in run_checks(staged, spec, None, parents).collect())
+    rows = results.pop("__rows")
+    bad = [(c, n) for c, n in results.items() if n > 0]
     if bad:
         raise LoadRejected(target.table, bad)
-    rows = staged.count()
     if rows == 0:
         return 0
     w = (conform(staged, spec).coalesce(num_partitions).write.format("jdbc").mode("append")

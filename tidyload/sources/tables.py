@@ -26,7 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.operators.integrity import check_bounds, check_foreign_key, check_not_null, check_primary_key
+from tidyload.operators.integrity import check_foreign_key, check_primary_key, row_checks
 from tidyload.session import shared_dir
 from tidyload.spec import TableSpec
 
@@ -129,11 +129,14 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def run_checks(batch: DataFrame, spec: TableSpec, existing: DataFrame | None = None,
-               parents: dict[str, DataFrame] | None = None, bounds: bool = True) -> DataFrame:
-    """All constraint checks of a batch as (table_name, constraint_name, violations) rows."""
-    out = check_not_null(batch, spec).unionByName(check_primary_key(batch, spec, existing))
-    if bounds:
-        out = out.unionByName(check_bounds(batch, spec))
+               parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """All constraint checks of a batch as (table_name, constraint_name, violations) rows.
+
+    Includes a ``__rows`` row with the batch's row count. Row-at-a-time checks
+    share one aggregate pass; the key checks add one grouping and, with
+    ``existing`` or ``parents``, one semi or anti join each.
+    """
+    out = row_checks(batch, spec).unionByName(check_primary_key(batch, spec, existing))
     if parents is not None and spec.foreign_keys:
         out = out.unionByName(check_foreign_key(batch, spec, parents))
     return out
@@ -147,9 +150,7 @@ def append(batch: DataFrame, warehouse: Warehouse, spec: TableSpec, *,
     staged = stage(bind_columns(batch, spec))
     existing = warehouse.read(name, spec) if check_existing else None
     checks = run_checks(staged, spec, existing, parents)
-    count = staged.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(spec.name).alias("table_name"), F.lit("__rows").alias("constraint_name"), "violations")
-    results = [(r.constraint_name, int(r.violations)) for r in checks.unionByName(count).collect()]
+    results = [(r.constraint_name, int(r.violations)) for r in checks.collect()]
     rows = dict(results).pop("__rows")
     found = [(c, n) for c, n in results if c != "__rows"]
     if rows == 0:
@@ -171,7 +172,8 @@ def append_catalog(batch: DataFrame, table: str, spec: TableSpec, *,
     existing = spark.table(table).select(*spec.primary_key) if spark.catalog.tableExists(table) else None
     checks = run_checks(staged, spec, existing, parents)
     results = [(r.constraint_name, int(r.violations)) for r in checks.collect()]
-    rows = staged.count()
+    rows = dict(results).pop("__rows")
+    results = [(c, n) for c, n in results if c != "__rows"]
     if rows == 0:
         log.warning("%s: empty batch, nothing written", table)
         return AppendResult(table, 0, False, conform(staged, spec), results)
