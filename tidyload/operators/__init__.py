@@ -1,5 +1,6 @@
 """Table-agnostic DataFrame operators."""
 
+from tidyload.operators.clean import fill_defaults, normalize_missing, parse_dates, parse_timestamps
 from tidyload.operators.dedup import (
     duplicate_count,
     duplicate_rows,
@@ -18,6 +19,10 @@ from tidyload.operators.integrity import (
 from tidyload.operators.summary import average, count_by, preview, profile_columns, table_counts, top_k
 
 __all__ = [
+    "fill_defaults",
+    "normalize_missing",
+    "parse_dates",
+    "parse_timestamps",
     "duplicate_count",
     "duplicate_rows",
     "first_per_key",
