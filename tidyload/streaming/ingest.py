@@ -5,12 +5,14 @@ and review files (file sources over folders where each landed file appears
 once). Every micro-batch is handled by ``foreachBatch``:
 
 1. orders: typed as in the batch load; per order id only the first row in
-   landing order ``(landed_at, source_file, source_row)`` counts, so ids seen
-   in earlier batches are dropped. A first row whose id is already stored,
+   landing order ``(landed_at, source_file, source_row)`` counts. That rule
+   runs as a keyed stateful operator (``applyInPandasWithState``): the state
+   store keeps one flag per id already seen, so each micro-batch costs work in
+   proportion to its own rows, not to the history. A first row whose id is already stored,
    or that fails the not-null or bound rules, goes to quarantine with its
    reason; the rest is appended. Null-id rows always go to quarantine.
-2. children (payments, reviews): typed and deduplicated the same way, then
-   held. Held rows are appended as soon as their order id is stored (in the
+2. children (payments, reviews): typed and deduplicated the same way (state
+   keyed by the child's key), then held. Held rows are appended as soon as their order id is stored (in the
    seed table or appended by step 1), even when they landed before the order;
    rows failing the rules go to quarantine. A review whose first copy names
    an order that never arrives is never appended.
@@ -27,7 +29,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyload.datasets import (
@@ -68,9 +70,31 @@ def _earlier(warehouse: Warehouse, name: str, batch_id: int, columns: list[str])
     return df.filter(F.col("batch_id") < batch_id).select(*columns)
 
 
-def _first_in_landing_order(df: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*LANDING_ORDER)
-    return df.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).drop("__n")
+def first_seen_per_key(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Streaming: per non-null key, only its first row in landing order across all micro-batches.
+
+    Rows of one key within a micro-batch are ordered by landing order and the
+    first is kept; the key's state then marks it seen, and rows of seen keys
+    in later micro-batches are dropped. Rows with a null key part pass through
+    unchanged (they are never deduplicated).
+    """
+    import pandas as pd
+
+    null_key = _any([F.col(k).isNull() for k in keys])
+    schema = stream.schema
+
+    def first(key, frames, state):
+        if state.exists:
+            for _ in frames:
+                pass
+            return
+        pdf = pd.concat(list(frames), ignore_index=True)
+        state.update((True,))
+        yield pdf.sort_values(LANDING_ORDER, kind="stable").head(1)
+
+    firsts = stream.filter(~null_key).groupBy(*keys).applyInPandasWithState(
+        first, schema, "seen boolean", "append", "NoTimeout")
+    return firsts.unionByName(stream.filter(null_key))
 
 
 def _rule(rules):
@@ -118,23 +142,19 @@ REVIEW_FEED = ChildFeed(
 class StoreIngest:
     """The ``foreachBatch`` handler; see the module doc for the rules."""
 
-    def __init__(self, warehouse: Warehouse, children: list[ChildFeed]):
+    def __init__(self, warehouse: Warehouse, children: list[ChildFeed], columns: dict[str, list[str]]):
         self.wh = warehouse
         self.children = children
+        self.columns = columns
 
     def stored_ids(self, batch_id: int, include_current: bool) -> DataFrame:
         seed = self.wh.read("orders", ORDERS).select("order_id")
         appended = _earlier(self.wh, "orders_appended", batch_id + (1 if include_current else 0), ["order_id"])
         return seed if appended is None else seed.unionByName(appended)
 
-    def orders(self, rows: DataFrame, batch_id: int) -> None:
-        typed = clean.typed_orders(rows)
-        with_id = typed.filter(F.col("order_id").isNotNull())
-        firsts = _first_in_landing_order(with_id, ["order_id"])
-        for name in ("orders_appended", "orders_quarantine"):
-            seen = _earlier(self.wh, name, batch_id, ["order_id"])
-            if seen is not None:
-                firsts = firsts.join(seen, "order_id", "left_anti")
+    def orders(self, typed: DataFrame, batch_id: int) -> None:
+        """``typed``: this batch's first rows of new order ids, plus every null-id row."""
+        firsts = typed.filter(F.col("order_id").isNotNull())
         seed = self.wh.read("orders", ORDERS).select("order_id").distinct().withColumn("__seed", F.lit(True))
         firsts = firsts.join(seed, "order_id", "left")
         reason = _rule([
@@ -150,15 +170,10 @@ class StoreIngest:
         _write(decided.filter(F.col("reason").isNotNull()), self.wh, "orders_quarantine", batch_id)
         decided.unpersist()
 
-    def child(self, feed: ChildFeed, rows: DataFrame, batch_id: int) -> None:
-        typed = feed.typed(rows)
+    def child(self, feed: ChildFeed, typed: DataFrame, batch_id: int) -> None:
+        """``typed``: this batch's first rows of new child keys, plus every row with a null key part."""
         null_key = _any([F.col(k).isNull() for k in feed.keys])
-        firsts = _first_in_landing_order(typed.filter(~null_key), feed.keys)
-        for name in (f"{feed.name}_held", f"{feed.name}_quarantine"):
-            seen = _earlier(self.wh, name, batch_id, feed.keys)
-            if seen is not None:
-                cond = [firsts[k].eqNullSafe(seen[k]) for k in feed.keys]
-                firsts = firsts.join(seen, cond, "left_anti")
+        firsts = typed.filter(~null_key)
         decided = firsts.withColumn("reason", _rule(feed.rules())).select(*feed.columns, "reason")
         decided = decided.unionByName(typed.filter(null_key).select(
             *feed.columns, F.lit("missing_required").alias("reason"))).persist()
@@ -186,12 +201,10 @@ class StoreIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        self.orders(batch.filter(F.col("feed") == "orders").select(*FEED_SCHEMAS["order_feed"].fieldNames()),
-                    batch_id)
+        self.orders(batch.filter(F.col("feed") == "orders").select(*self.columns["orders"]), batch_id)
         self.status_counts(batch_id)
         for feed in self.children:
-            cols = FEED_SCHEMAS[FEED_OF[feed.name]].fieldNames()
-            self.child(feed, batch.filter(F.col("feed") == feed.name).select(*cols), batch_id)
+            self.child(feed, batch.filter(F.col("feed") == feed.name).select(*self.columns[feed.name]), batch_id)
             self.release(feed, batch_id)
         batch.unpersist()
 
@@ -207,12 +220,20 @@ def ingest_stream(spark: SparkSession, landing: dict[str, str], warehouse: Wareh
     folders of landed Parquet files. Calling it again later with the same
     ``checkpoint`` picks up only newly landed files.
     """
-    keys = ["orders"] + [c.name for c in children]
-    streams = None
-    for key in keys:
-        s = read_landed(spark, landing[key], FEED_OF[key], max_files_per_trigger).withColumn("feed", F.lit(key))
+    typed = {"orders": (clean.typed_orders, ["order_id"])}
+    typed.update({c.name: (c.typed, c.keys) for c in children})
+    streams, columns = None, {}
+    for key, (typing, keys) in typed.items():
+        t = typing(read_landed(spark, landing[key], FEED_OF[key], max_files_per_trigger))
+        columns[key] = t.columns
+        # One state store serves every feed (Spark allows one such operator per query):
+        # the state key is the feed name plus that feed's key, null when a key part is null.
+        state_key = F.when(~_any([F.col(k).isNull() for k in keys]),
+                           F.to_json(F.struct(F.lit(key).alias("feed"), *[F.col(k) for k in keys])))
+        s = t.withColumn("feed", F.lit(key)).withColumn("__key", state_key)
         streams = s if streams is None else streams.unionByName(s, allowMissingColumns=True)
-    handler = StoreIngest(warehouse, list(children))
+    streams = first_seen_per_key(streams, ["__key"])
+    handler = StoreIngest(warehouse, list(children), columns)
     q = (streams.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
