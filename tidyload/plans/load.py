@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.functions import without_token
@@ -57,15 +57,14 @@ def load_orders(order_feed: DataFrame, warehouse: Warehouse) -> LoadReport:
 def load_payments(payment_feed: DataFrame, warehouse: Warehouse, parent_ids: DataFrame | None = None) -> LoadReport:
     """Clean, deduplicate and parent-filter payments, then check and append them.
 
-    The row counts before and after the parent filter are observed during the
-    staging pass, not counted in extra jobs.
+    The row count before the parent filter is computed in the same Spark job
+    as the constraint checks.
     """
     parents = parent_ids if parent_ids is not None else stored_order_ids(warehouse)
-    before = Observation("payments_deduplicated")
-    deduped = clean.dedup_payments(payment_feed).observe(before, F.count(F.lit(1)).alias("rows"))
+    deduped = clean.dedup_payments(payment_feed)
     batch = keep_referenced(deduped, parents, ["order_id"]).select(*PAYMENT_COLUMNS)
-    result = append(batch, warehouse, PAYMENTS, parents={"orders": parents})
-    metrics = {"deduplicated_rows": int(before.get["rows"]), "referenced_rows": result.rows}
+    result = append(batch, warehouse, PAYMENTS, parents={"orders": parents}, count_also={"deduplicated": deduped})
+    metrics = {"deduplicated_rows": result.metrics["deduplicated"], "referenced_rows": result.rows}
     log.info("payments filtered by parent: %d -> %d", metrics["deduplicated_rows"], result.rows)
     return LoadReport("payments", result, metrics)
 
@@ -84,11 +83,10 @@ def load_reviews(review_feed: DataFrame, warehouse: Warehouse, parent_ids: DataF
     """Clean and deduplicate reviews, then parent-filter (after dedup), check and append them."""
     parents = parent_ids if parent_ids is not None else stored_order_ids(warehouse)
     metrics = review_audit(review_feed, parents)
-    before = Observation("reviews_deduplicated")
-    deduped = clean.dedup_reviews(review_feed).observe(before, F.count(F.lit(1)).alias("rows"))
+    deduped = clean.dedup_reviews(review_feed)
     batch = keep_referenced(deduped, parents, ["order_id"]).select(*REVIEW_COLUMNS)
-    result = append(batch, warehouse, REVIEWS, parents={"orders": parents})
-    metrics.update({"deduplicated_rows": int(before.get["rows"]), "referenced_rows": result.rows})
+    result = append(batch, warehouse, REVIEWS, parents={"orders": parents}, count_also={"deduplicated": deduped})
+    metrics.update({"deduplicated_rows": result.metrics["deduplicated"], "referenced_rows": result.rows})
     return LoadReport("reviews", result, metrics)
 
 

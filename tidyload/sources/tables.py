@@ -50,6 +50,7 @@ class AppendResult:
     written: bool
     batch: DataFrame | None = None
     checks: list[tuple[str, int]] = field(default_factory=list)
+    metrics: dict[str, int] = field(default_factory=dict)
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -144,24 +145,33 @@ def run_checks(batch: DataFrame, spec: TableSpec, existing: DataFrame | None = N
 
 def append(batch: DataFrame, warehouse: Warehouse, spec: TableSpec, *,
            check_existing: bool = True, parents: dict[str, DataFrame] | None = None,
-           table: str | None = None) -> AppendResult:
-    """Validate a cleaned batch and append it to ``warehouse/<table>`` (see module doc)."""
+           table: str | None = None, count_also: dict[str, DataFrame] | None = None) -> AppendResult:
+    """Validate a cleaned batch and append it to ``warehouse/<table>`` (see module doc).
+
+    ``count_also`` names other frames (earlier stages of the batch) whose row
+    counts are computed in the same Spark job as the checks and returned in
+    ``metrics``.
+    """
     name = table or spec.name
     staged = stage(bind_columns(batch, spec))
     existing = warehouse.read(name, spec) if check_existing else None
     checks = run_checks(staged, spec, existing, parents)
+    for label, df in (count_also or {}).items():
+        checks = checks.unionByName(df.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(spec.name).alias("table_name"), F.lit(f"__count_{label}").alias("constraint_name"), "violations"))
     results = [(r.constraint_name, int(r.violations)) for r in checks.collect()]
     rows = dict(results).pop("__rows")
-    found = [(c, n) for c, n in results if c != "__rows"]
+    metrics = {c[len("__count_"):]: n for c, n in results if c.startswith("__count_")}
+    found = [(c, n) for c, n in results if not c.startswith("__")]
     if rows == 0:
         log.warning("%s: empty batch, nothing written", name)
-        return AppendResult(name, 0, False, conform(staged, spec), found)
+        return AppendResult(name, 0, False, conform(staged, spec), found, metrics)
     bad = [(c, n) for c, n in found if n > 0]
     if bad:
         raise LoadRejected(name, bad)
     stored = conform(staged, spec)
     warehouse.write(name, stored, "append")
-    return AppendResult(name, rows, True, stored, found)
+    return AppendResult(name, rows, True, stored, found, metrics)
 
 
 def append_catalog(batch: DataFrame, table: str, spec: TableSpec, *,
