@@ -49,6 +49,7 @@ CASES = {
     "review_id_reuse": (jobs.review_id_reuse, audits.REVIEW_ID_REUSE_SQL),
     "conflicting_payment_copies": (jobs.conflicting_payment_copies, audits.CONFLICTING_PAYMENT_COPIES_SQL),
     "status_text_variants": (jobs.status_text_variants, audits.STATUS_TEXT_VARIANTS_SQL),
+    "payment_type_variants": (jobs.payment_type_variants, audits.PAYMENT_TYPE_VARIANTS_SQL),
     "late_arriving_rows": (jobs.late_arriving_rows, audits.LATE_ARRIVING_ROWS_SQL),
     "file_landing_audit": (jobs.file_landing_audit, audits.FILE_LANDING_AUDIT_SQL),
     "check_not_null": (jobs.check_not_null, checks.CHECK_NOT_NULL_SQL),

@@ -268,6 +268,11 @@ def status_text_variants(spark: SparkSession, folder: str) -> DataFrame:
     return audits.status_text_variants(t.order_feed, t.order_updates)
 
 
+def payment_type_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment types written in several case or space forms."""
+    return audits.payment_type_variants(Tables(spark, folder).payment_feed)
+
+
 def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows landed more than seven days after their event, per feed and month."""
     t = Tables(spark, folder)

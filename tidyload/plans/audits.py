@@ -219,17 +219,30 @@ def conflicting_payment_copies(payment_feed: DataFrame) -> DataFrame:
                     F.col("first.source_row").alias("kept_source_row"))
 
 
-def status_text_variants(order_feed: DataFrame, order_updates: DataFrame) -> DataFrame:
-    """Raw statuses whose trimmed lower-case form is written in two or more ways, with counts."""
-    s = (order_feed.select(without_token("order_status").alias("raw_value"))
-         .unionByName(order_updates.select(without_token("order_status").alias("raw_value")))
-         .filter(F.col("raw_value").isNotNull()))
+def text_variants(values: DataFrame) -> DataFrame:
+    """Raw values (column ``raw_value``) whose trimmed lower-case form is written two or more ways.
+
+    Counts per written form come from one partially aggregated ``groupBy``;
+    the forms per canonical value are then counted over those few rows.
+    """
+    s = values.filter(F.col("raw_value").isNotNull())
     per = s.groupBy("raw_value").agg(F.count(F.lit(1)).alias("row_count")).withColumn(
         "canonical", F.lower(F.regexp_replace("raw_value", r"^\s+|\s+$", "")))
     multi = per.groupBy("canonical").agg(F.count(F.lit(1)).alias("forms")).filter(F.col("forms") >= 2)
     return per.join(multi, "canonical").select("canonical", "raw_value", "row_count")
 
 
+def status_text_variants(order_feed: DataFrame, order_updates: DataFrame) -> DataFrame:
+    """Raw statuses of both order feeds whose trimmed lower-case form is written in two or more ways."""
+    return text_variants(order_feed.select(without_token("order_status").alias("raw_value"))
+                         .unionByName(order_updates.select(without_token("order_status").alias("raw_value"))))
+
+
+def payment_type_variants(payment_feed: DataFrame) -> DataFrame:
+    """Raw payment types whose trimmed lower-case form is written in two or more ways."""
+    return text_variants(payment_feed.select(without_token("payment_type").alias("raw_value")))
+
+
 def late_arriving_rows(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per feed and landing month: rows, rows landed over 7 days after their event, rows without one."""
     out = []
@@ -399,6 +412,14 @@ per AS (SELECT raw_value, count(*) AS row_count,
 SELECT canonical, raw_value, row_count FROM per
 WHERE canonical IN (SELECT canonical FROM per GROUP BY canonical HAVING count(*) >= 2)"""
 
+PAYMENT_TYPE_VARIANTS_SQL = f"""
+WITH per AS (SELECT raw_value, count(*) AS row_count,
+                    lower(regexp_replace(raw_value, '^\\s+|\\s+$', '', 'g')) AS canonical
+             FROM (SELECT {_q.nt('payment_type')} AS raw_value FROM payment_feed)
+             WHERE raw_value IS NOT NULL GROUP BY raw_value)
+SELECT canonical, raw_value, row_count FROM per
+WHERE canonical IN (SELECT canonical FROM per GROUP BY canonical HAVING count(*) >= 2)"""
+
 LATE_ARRIVING_ROWS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, strftime(landed_at, '%Y-%m') AS landed_month, count(*) AS row_count, "
     f"count(*) FILTER (WHERE epoch(landed_at) - epoch({_q.ts(c)}) > 604800) AS late_rows, "
