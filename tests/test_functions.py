@@ -56,3 +56,19 @@ def test_amounts_round_half_away_from_zero(spark):
 def test_letter_terms(spark):
     df = spark.createDataFrame([("Ótimo, NÃO! não 3x😀ok",)], "v string")
     assert df.select(letter_terms("v").alias("t")).first().t == ["ótimo", "não", "não", "x", "ok"]
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    from tidyload.functions.timestamps import as_utc_instant, micros_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # 2021-03-14 is a daylight-saving change in New York; wall-clock hours must not shift.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.sql("SELECT timestamp_ntz'2021-03-13 12:00:00' AS a, timestamp_ntz'2021-03-15 12:00:00.5' AS b")
+        row = df.select(micros_between("a", "b").alias("d"), as_utc_instant("a").alias("z")).first()
+        assert row.d == 48 * 3_600_000_000 + 500_000
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert str(df.select(as_utc_instant("a").alias("z")).first().z) == "2021-03-13 12:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

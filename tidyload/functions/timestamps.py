@@ -44,13 +44,24 @@ def parse_date(c: Column | str, fmt: str | None = None) -> Column:
     return parse_timestamp(c, fmt).cast("date")
 
 
+def ntz_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, read as wall time.
+
+    Built from the calendar date and the time-of-day fields, so no session
+    time zone (and no daylight-saving change) enters the arithmetic.
+    """
+    col = _col(c)
+    day = F.unix_date(col.cast("date")).cast("bigint") * F.lit(86_400_000_000)
+    clock = (F.hour(col).cast("bigint") * F.lit(3_600_000_000) + F.minute(col).cast("bigint") * F.lit(60_000_000)
+             + (F.extract(F.lit("SECOND"), col) * F.lit(1_000_000)).cast("bigint"))
+    return day + clock
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from ``start`` to ``end`` (zone-less values: no session time zone involved)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Microseconds from ``start`` to ``end`` of zone-less timestamps, whatever the session time zone."""
+    return ntz_micros(end) - ntz_micros(start)
 
 
 def as_utc_instant(c: Column | str) -> Column:
     """A zone-less timestamp read as UTC wall time, as a zoned ``timestamp`` (for watermarks)."""
-    col = _col(c)
-    return F.make_timestamp(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col),
-                            F.second(col), F.lit("UTC"))
+    return F.timestamp_micros(ntz_micros(c))
