@@ -100,18 +100,21 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
 
     Orders are first reduced to distinct (customer, month) pairs by a partially
     aggregated ``groupBy``, so a customer holding a large share of orders
-    contributes at most one row per month to the later join and counts.
+    contributes at most one row per month. The cohort month is then a minimum
+    over each customer's pairs (a window whose groups are bounded by the
+    number of months), and both counts are aggregates of those pairs: the
+    orders are cleaned once and never joined back.
     """
     active = (orders.filter(F.col("customer_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
               .select("customer_id", F.trunc(F.col("order_purchase_timestamp").cast("date"), "month")
                       .alias("month"))
               .distinct())
-    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
-    joined = active.join(first, "customer_id")
-    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    offsets = (joined.groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("month_offset"))
-               .agg(F.count(F.lit(1)).alias("active_customers")))
-    return offsets.join(sizes, "cohort").select(
+    pairs = active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    counted = pairs.groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("month_offset")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    # Offset 0 holds every member of the cohort, so its count is the cohort size.
+    sizes = counted.filter(F.col("month_offset") == 0).select("cohort", F.col("active_customers").alias("cohort_size"))
+    return counted.join(sizes, "cohort").select(
         F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "month_offset",
         "active_customers", "cohort_size")
 
