@@ -85,3 +85,12 @@ def test_catalog_tables(spark, scratch):
     with pytest.raises(LoadRejected, match="primary_key"):
         append_catalog(batch, f"{db}.orders", ORDERS)
     spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def test_jdbc_created_table_keeps_stored_limits():
+    from tidyload.sources.jdbc import column_types
+
+    text = column_types(STORED["reviews"])
+    assert "review_id VARCHAR(50)" in text and "review_comment_title VARCHAR(255)" in text
+    assert "review_score SMALLINT" in text and "review_creation_date DATE" in text
+    assert "payment_value DECIMAL(10,2)" in column_types(STORED["payments"])
