@@ -42,15 +42,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_list(tokens: Iterable[str]) -> str:
+    return "(" + ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in tokens) + ")"
+
+
+_DEFAULT_LIST = _sql_list(NULL_TOKENS)
+
+
 def is_null_token(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """True when the text equals a null token; null for a real null."""
-    return _col(c).isin(list(tokens))
+    if isinstance(c, str):
+        # One parsed expression rather than a literal column per token.
+        listed = _DEFAULT_LIST if tokens is NULL_TOKENS else _sql_list(tokens)
+        return F.expr(f"`{c}` IN {listed}")
+    return c.isin(list(tokens))
 
 
 def without_token(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """The text with null tokens replaced by NULL."""
-    col = _col(c)
-    return F.when(~col.isin(list(tokens)), col)
+    if isinstance(c, str):
+        listed = _DEFAULT_LIST if tokens is NULL_TOKENS else _sql_list(tokens)
+        return F.expr(f"CASE WHEN `{c}` IN {listed} THEN NULL ELSE `{c}` END")
+    return F.when(~c.isin(list(tokens)), c)
 
 
 def null_tokens(df: DataFrame, columns: Iterable[str] | None = None,
