@@ -12,8 +12,9 @@ once). Every micro-batch is handled by ``foreachBatch``:
    or that fails the not-null or bound rules, goes to quarantine with its
    reason; the rest is appended. Null-id rows always go to quarantine.
 2. children (payments, reviews): typed and deduplicated the same way (state
-   keyed by the child's key), then held. Held rows are appended as soon as their order id is stored (in the
-   seed table or appended by step 1), even when they landed before the order;
+   keyed by the child's key), then held. Held rows are appended as soon as
+   their order id is stored (in the seed table or appended by step 1), even
+   when they landed before the order;
    rows failing the rules go to quarantine. A review whose first copy names
    an order that never arrives is never appended.
 
@@ -182,13 +183,24 @@ class StoreIngest:
         decided.unpersist()
 
     def release(self, feed: ChildFeed, batch_id: int) -> None:
-        held = _earlier(self.wh, f"{feed.name}_held", batch_id + 1, feed.columns)
-        if held is None:
+        """Append held children whose order is now stored, each exactly once.
+
+        Children held in this micro-batch are appended when their order is
+        stored by now; children held earlier waited for an order that was not
+        stored then, so they can only become ready through an order appended
+        in this micro-batch. Lookups therefore touch this batch's rows and the
+        still unresolved held rows, never everything appended before.
+        """
+        mine = _earlier(self.wh, f"{feed.name}_held", batch_id + 1, feed.columns + ["batch_id"])
+        if mine is None:
             return
-        ready = held.join(self.stored_ids(batch_id, include_current=True), "order_id", "left_semi")
-        done = _earlier(self.wh, feed.name + "_appended", batch_id, feed.keys)
-        if done is not None:
-            ready = ready.join(done, [ready[k].eqNullSafe(done[k]) for k in feed.keys], "left_anti")
+        new = mine.filter(F.col("batch_id") == batch_id).drop("batch_id")
+        ready = new.join(self.stored_ids(batch_id, include_current=True), "order_id", "left_semi")
+        arrived = _earlier(self.wh, "orders_appended", batch_id + 1, ["order_id", "batch_id"])
+        if arrived is not None:
+            now = arrived.filter(F.col("batch_id") == batch_id).select("order_id")
+            waited = mine.filter(F.col("batch_id") < batch_id).drop("batch_id")
+            ready = ready.unionByName(waited.join(now, "order_id", "left_semi"))
         _write(ready, self.wh, feed.name + "_appended", batch_id)
 
     def status_counts(self, batch_id: int) -> None:
