@@ -52,6 +52,7 @@ CASES = {
     "payment_type_variants": (jobs.payment_type_variants, audits.PAYMENT_TYPE_VARIANTS_SQL),
     "late_arriving_rows": (jobs.late_arriving_rows, audits.LATE_ARRIVING_ROWS_SQL),
     "file_landing_audit": (jobs.file_landing_audit, audits.FILE_LANDING_AUDIT_SQL),
+    "order_update_lag": (jobs.order_update_lag, audits.ORDER_UPDATE_LAG_SQL),
     "check_not_null": (jobs.check_not_null, checks.CHECK_NOT_NULL_SQL),
     "check_primary_key": (jobs.check_primary_key, checks.CHECK_PRIMARY_KEY_SQL),
     "check_foreign_key": (jobs.check_foreign_key, checks.CHECK_FOREIGN_KEY_SQL),

@@ -283,6 +283,12 @@ def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def order_update_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Update rows, rows for known orders and days after purchase per landing month of the update feed."""
+    t = Tables(spark, folder)
+    return audits.order_update_lag(t.order_updates, _parents(t))
+
+
 def file_landing_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, repeats and landing time per landed file."""
     return audits.file_landing_audit(_feeds(Tables(spark, folder)))

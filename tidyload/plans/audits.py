@@ -257,6 +257,25 @@ def late_arriving_rows(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return _union(out)
 
 
+def order_update_lag(order_updates: DataFrame, parent_ids: DataFrame) -> DataFrame:
+    """Per landing month of the update feed: update rows, rows for known orders, and days after purchase.
+
+    Update rows are counted once per (source_file, source_row). ``known_rows``
+    counts updates whose order id is a stored order (earlier loads or the
+    order feed); the day figures measure from the update's own purchase time
+    to its landing, over rows with a valid purchase time.
+    """
+    updates = clean.clean_order_updates(order_updates)
+    known = parent_ids.select("order_id").distinct().withColumn("__known", F.lit(True))
+    days = micros_between("order_purchase_timestamp", "landed_at") / 8.64e10
+    return (updates.join(known, "order_id", "left")
+            .groupBy(F.date_format("landed_at", "yyyy-MM").alias("landed_month"))
+            .agg(F.count(F.lit(1)).alias("update_rows"),
+                 F.count_if(F.coalesce(F.col("__known"), F.lit(False))).alias("known_rows"),
+                 F.avg(days).alias("avg_days_after_purchase"),
+                 F.max(days).alias("max_days_after_purchase")))
+
+
 def file_landing_audit(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per feed file: landing time, rows, distinct record numbers, repeats and the last record."""
     out = []
@@ -427,6 +446,14 @@ LATE_ARRIVING_ROWS_SQL = "\nUNION ALL\n".join(
     for t, c in [("order_feed", "order_purchase_timestamp"), ("order_updates", "order_purchase_timestamp"),
                  ("review_feed", "review_answer_timestamp")])
 
+ORDER_UPDATE_LAG_SQL = _q.with_ctes([_q.TYPED_ORDERS, _q.CLEAN_ORDERS, _q.PARENT_IDS,
+                                     _q.typed_orders_cte("typed_updates", "order_updates")], """
+SELECT strftime(landed_at, '%Y-%m') AS landed_month, count(*) AS update_rows,
+       count(*) FILTER (WHERE order_id IN (SELECT order_id FROM parent_ids)) AS known_rows,
+       avg((epoch(landed_at) - epoch(order_purchase_timestamp)) / 86400.0) AS avg_days_after_purchase,
+       max((epoch(landed_at) - epoch(order_purchase_timestamp)) / 86400.0) AS max_days_after_purchase
+FROM (SELECT DISTINCT * FROM typed_updates) GROUP BY 1""")
+
 FILE_LANDING_AUDIT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, source_file, min(landed_at) AS landed_at, count(*) AS raw_rows, "
     f"count(DISTINCT source_row) AS distinct_rows, count(*) - count(DISTINCT source_row) AS repeated_rows, "
