@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidyload.functions import without_token
 from tidyload.datasets import ORDER_COLUMNS, ORDERS, PAYMENT_COLUMNS, PAYMENTS, REVIEW_COLUMNS, REVIEWS
-from tidyload.operators.dedup import duplicate_count
+from tidyload.operators.dedup import duplicate_count, last_per_key
 from tidyload.operators.integrity import bound_violation, keep_referenced, orphans
 from tidyload.plans import clean
 from tidyload.plans.audits import _raw_keys
@@ -236,8 +236,6 @@ def merge_order_updates(order_updates: DataFrame, warehouse: Warehouse) -> DataF
     (with ``last_update_file``) are returned. Re-applying the same updates
     gives the same table.
     """
-    from tidyload.operators.dedup import last_per_key
-
     updates = last_per_key(clean.clean_order_updates(order_updates).filter(F.col("order_id").isNotNull()),
                            ["order_id"], ["source_file", "source_row"])
     u = updates.select("order_id", *[F.col(c).alias(f"u_{c}") for c in ORDER_COLUMNS[1:]],

@@ -23,7 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyload.functions import NULL_TOKENS, parse_amount, parse_timestamp, parse_whole, without_token
+from tidyload.functions import (
+    NULL_TOKENS,
+    is_decimal_text,
+    is_integer_text,
+    parse_amount,
+    parse_timestamp,
+    parse_whole,
+    without_token,
+)
 from tidyload.functions.numbers import FLOAT_SHAPE
 
 CSV_ORDER = ["source_file", "source_offset", "source_seq"]
@@ -57,8 +65,6 @@ def infer_text_type(df: DataFrame, columns: list[str]) -> dict[str, str]:
     string. A column without any non-null value is double. Null tokens must
     already be null.
     """
-    from tidyload.functions import is_decimal_text, is_integer_text
-
     aggs = []
     for i, c in enumerate(columns):
         col = F.col(f"`{c}`")

@@ -29,6 +29,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,8 +81,6 @@ def first_seen_per_key(stream: DataFrame, keys: list[str]) -> DataFrame:
     in later micro-batches are dropped. Rows with a null key part pass through
     unchanged (they are never deduplicated).
     """
-    import pandas as pd
-
     null_key = _any([F.col(k).isNull() for k in keys])
     schema = stream.schema
 
