@@ -2,33 +2,24 @@
 
 Jobs that write (loads, exports, streams) keep their tables and state under
 the shared folder the cluster names in ``spark.checkpoint.dir``, so a lost
-executor or a restarted driver finds them again. Nothing is written to a
-machine-local temporary folder on a cluster: when no checkpoint folder is
-configured, a local-mode session gets one under the system temporary folder
-and any other session is refused.
+executor or a restarted driver finds them again. Where that setting is
+missing, a folder inside ``spark.sql.warehouse.dir`` takes its place: the
+warehouse, too, is one that the driver and all executors see.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (set for local-mode sessions if missing)."""
+    """The shared checkpoint folder of the session (set inside the warehouse if missing)."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidyload-checkpoints-"))
-    else:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/tidyload-checkpoints")
     return sc.getCheckpointDir().rstrip("/")
 
 
