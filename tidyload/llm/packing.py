@@ -14,6 +14,7 @@ import unicodedata
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -70,6 +71,12 @@ class Encoder(dict):
         return ids
 
 
+@lru_cache(1)
+def _encoder(path: str) -> Encoder:
+    """One for all tasks of a Python worker, so words learned by one task serve the next."""
+    return Encoder(path)
+
+
 def _packed(ids: list[int]) -> bytes:
     return b"".join(i.to_bytes(_WORD, "little") for i in ids)
 
@@ -146,7 +153,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window
     sequences of one window make a step group. ``tokenizer_path`` must be readable on every executor.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer_path), _packed([end_id])
+        encoder, end = _encoder(tokenizer_path), _packed([end_id])
         base = TaskContext.get().partitionId() << 33
         ids: dict[int, tuple[object, bytes]] = {}
         waiting: list[Piece] = []
