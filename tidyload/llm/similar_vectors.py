@@ -92,7 +92,11 @@ def _compare(threshold: float):
                 keys = np.array(keys.to_pylist())
                 wanted = (block[:, None] == low.as_py()) & (block[None, :] == high.as_py())
                 for earlier in range(table):  # a pair counts where it first meets
+                    if not wanted.any():
+                        break
                     wanted &= keys[:, None, earlier] != keys[None, :, earlier]
+                if not wanted.any():
+                    continue
                 links = linked(_unit(vectors), factors.to_numpy(), wanted, threshold)
                 some = links.any(axis=1)
                 links, node = links[some][:, some], node.to_numpy()[some]
