@@ -19,10 +19,13 @@ FOLDS, HELD_OUT = 4, 2
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed words, signs and pairs of them: the weight each one meets, its text, and its value there.
 
+    All words that repeat the one before are one and the same pair, whatever the word.
     Values of a text add up to 1, with an always-on feature (weight 0) of value 1 besides.
     """
     words = hash_words(texts, WORDS_AND_SIGNS, SAME)
     pairs, owner = ngrams(words, 2, short=False)
+    after = np.flatnonzero(np.diff(words.owner()) == 0)
+    pairs = np.where(words.hashes[after] == words.hashes[after + 1], np.uint64(1 << 63), pairs)
     hashes = np.concatenate([words.hashes, pairs])
     owner = np.concatenate([words.owner(), owner])
     counts = np.bincount(owner, minlength=len(texts))

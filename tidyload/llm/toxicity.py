@@ -58,10 +58,15 @@ def subwords(texts: list[str | None]) -> Subwords:
 
 
 def _shares(found: Subwords) -> np.ndarray:
-    """The part of each n-gram in its passage's mean."""
+    """The part of each n-gram in its passage's mean.
+
+    A passage always counts as ``_PASSAGE`` words, and a word that repeats the one before counts as none,
+    so one word weighs the same in a short, a long and a repetitive text.
+    """
     grams = np.bincount(found.word, minlength=len(found.passage))
-    words = np.bincount(found.passage, minlength=len(found.text))
-    return 1 / (grams * words[found.passage])[found.word]
+    mark = np.bincount(found.word, found.rows, len(found.passage))
+    same = (np.diff(mark, prepend=-1) == 0) & (np.diff(found.passage, prepend=-1) == 0)
+    return (~same / (np.maximum(grams, 1) * _PASSAGE))[found.word]
 
 
 def passages(found: Subwords, table: np.ndarray, bias: float) -> np.ndarray:
@@ -69,6 +74,23 @@ def passages(found: Subwords, table: np.ndarray, bias: float) -> np.ndarray:
     return np.bincount(found.passage[found.word], table[found.rows] * _shares(found), len(found.text)) + bias
 
 
+def worst_passage(texts: list[str | None], table: np.ndarray, bias: float) -> np.ndarray:
+    """Log odds of each text's worst passage; minus infinity for a text without words."""
+    found, worst = subwords(texts), np.full(len(texts), -np.inf)
+    np.maximum.at(worst, found.text, passages(found, table, bias))
+    return worst
+
+
+def centre(odds: np.ndarray, labels: np.ndarray) -> float:
+    """What to add to log odds so that even chances fall where the fewest training texts are misjudged."""
+    order = np.argsort(odds)
+    odds, labels = odds[order], labels[order]
+    wrong = np.concatenate([[0], np.cumsum(labels)]) + np.concatenate([np.cumsum((1 - labels)[::-1])[::-1], [0]])
+    at = np.flatnonzero(wrong == wrong.min())
+    cuts = np.clip([odds[max(at[0] - 1, 0)], odds[min(at[-1], len(odds) - 1)]], -20, 20)
+    return -float(np.mean(cuts))
+
+
 class Model:
     """N-gram vectors and softmax weights, trained together by AdaGrad."""
 
@@ -100,7 +122,7 @@ class Model:
         self.softmax -= rate * outer / np.sqrt(self._steps[1])
 
 
-def train(texts: list[str], labels: np.ndarray, rounds: int = 6, batch: int = 512, seed: int = 0) -> Model:
+def train(texts: list[str], labels: np.ndarray, rounds: int = 8, batch: int = 512, seed: int = 0) -> Model:
     """Fit on labelled texts whose toxic passages are unknown.
 
     Every round takes the worst passages of each text as seen by the model so far: in toxic texts these
@@ -133,6 +155,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels += batch["label"].to_pylist()
     if len(set(labels)) == 2:
         table, bias = train(texts, np.array(labels)).odds()
+        bias += centre(worst_passage(texts, table, bias), np.array(labels))
         yield pa.RecordBatch.from_arrays([pa.array([table.astype(np.float32).tobytes()]), pa.array([bias])], ["odds", "bias"])
 
 
@@ -146,11 +169,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000):
     table = np.frombuffer(fitted.odds, np.float32) if fitted else None
 
     def score(texts: pa.Array) -> np.ndarray:
-        worst = np.full(len(texts), -np.inf)
-        if table is not None:
-            found = subwords(texts.to_pylist())
-            np.maximum.at(worst, found.text, passages(found, table, fitted.bias))
-        return 1 / (1 + np.exp(-np.maximum(worst, -700)))
+        if table is None:
+            return np.zeros(len(texts))
+        return 1 / (1 + np.exp(-np.maximum(worst_passage(texts.to_pylist(), table, fitted.bias), -700)))
 
     return score
 
