@@ -6,7 +6,8 @@ misspelt or inflected insult lies near the known one. A text is as toxic as its
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ from tidyload.llm.words import mix, slices
 _BITS, _SIZE = 17, 8  # of the n-gram table: rows as a power of two, and components
 _PASSAGE = 8  # words
 _LENGTHS = (3, 4, 5, 6)
+_WORD = re.compile("[a-z0-9\x80-\U0010ffff]+")
 FOLDS, HELD_OUT = 3, 1
 
 
@@ -122,30 +124,59 @@ class Model:
         self.softmax -= rate * outer / np.sqrt(self._steps[1])
 
 
-def train(texts: list[str], labels: np.ndarray, rounds: int = 8, batch: int = 512, seed: int = 0) -> Model:
-    """Fit on labelled texts whose toxic passages are unknown.
+def train(texts: Iterable[str], labels: np.ndarray, rounds: int = 8, batch: int = 512, seed: int = 0) -> tuple[np.ndarray, float]:
+    """Fit on labelled texts whose toxic passages are unknown; the result is for :func:`passages`.
 
     Every round takes the worst passages of each text as seen by the model so far: in toxic texts these
-    are the toxic ones, in clean texts the most misleading. Random passages join them.
+    are the toxic ones, in clean texts the most misleading. Random passages join them. N-grams are kept
+    once per distinct word.
     """
-    found, rng, model = subwords(texts), np.random.default_rng(seed), Model(seed)
-    shares, unit = _shares(found), found.passage[found.word]
-    order = np.argsort(unit, kind="stable")
-    edges = np.searchsorted(unit[order], np.arange(len(found.text) + 1))
+    ids: dict[str, int] = {}
+    rows = [np.array([ids.setdefault(w, len(ids)) for w in _WORD.findall(t.lower())], np.int32) for t in texts]
+    found = subwords([" ".join(ids)])
+    grams = found.rows[np.argsort(found.word, kind="stable")].astype(np.int32)
+    sizes = np.bincount(found.word, minlength=len(ids))
+    begin = np.concatenate([[0], np.cumsum(sizes)])
+    del found
+    word = np.concatenate(rows)
+    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    place = (np.arange(len(word)) - np.searchsorted(owner, owner)) // _PASSAGE
+    first = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 0))
+    last, text = np.append(first[1:], len(word)), owner[first]
+    fresh = np.diff(word, prepend=-1) != 0
+    fresh[first] = True
+
+    rng, model = np.random.default_rng(seed), Model(seed)
+
+    def odds() -> np.ndarray:
+        table, bias = model.odds()
+        means = np.add.reduceat(table[grams], begin[:-1]) / sizes
+        return np.add.reduceat(means[word] * fresh, first) / _PASSAGE + bias
+
+    clean = np.flatnonzero(labels[text] == 0)
     for turn in range(rounds):
-        odds = passages(found, *model.odds()) if turn else rng.random(len(found.text))
-        ranked = np.lexsort((-odds, found.text))
-        rank = np.arange(len(ranked)) - np.searchsorted(found.text[ranked], found.text[ranked])
-        worst = ranked[rank < (1 if turn else 8)]
-        clean = np.flatnonzero(labels[found.text] == 0)
+        order = np.lexsort((-odds() if turn else rng.random(len(text)), text))
+        rank = np.arange(len(order)) - np.searchsorted(text[order], text[order])
+        worst = order[rank < (1 if turn else 8)]
         picked = np.concatenate([worst, rng.choice(clean, min(len(clean), len(worst)), replace=False)])
         for _ in range(3):
             rng.shuffle(picked)
             for some in np.array_split(picked, -(-len(picked) // batch)):
-                grams = np.concatenate([order[edges[p]:edges[p + 1]] for p in some])
-                sizes = edges[some + 1] - edges[some]
-                model.step(found.rows[grams], np.repeat(np.arange(len(some)), sizes), shares[grams], labels[found.text[some]])
-    return model
+                words, unit = _ranges(first[some], last[some])
+                words, unit = words[fresh[words]], unit[fresh[words]]
+                at, which = _ranges(begin[word[words]], begin[word[words] + 1])
+                model.step(grams[at], unit[which], 1 / (sizes[word[words]] * _PASSAGE)[which], labels[text[some]])
+    table, bias = model.odds()
+    highest = np.full(len(rows), -np.inf)
+    np.maximum.at(highest, text, odds())
+    return table, bias + centre(highest, labels)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of several ranges in a row, and which range each is from."""
+    sizes = ends - starts
+    which = np.repeat(np.arange(len(starts)), sizes)
+    return np.arange(len(which)) + (starts - np.cumsum(sizes) + sizes)[which], which
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +185,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts += batch["text"].to_pylist()
         labels += batch["label"].to_pylist()
     if len(set(labels)) == 2:
-        table, bias = train(texts, np.array(labels)).odds()
-        bias += centre(worst_passage(texts, table, bias), np.array(labels))
+        table, bias = train(texts, np.array(labels))
         yield pa.RecordBatch.from_arrays([pa.array([table.astype(np.float32).tobytes()]), pa.array([bias])], ["odds", "bias"])
 
 
