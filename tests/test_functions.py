@@ -72,3 +72,13 @@ def test_durations_ignore_the_session_time_zone(spark):
         assert str(df.select(as_utc_instant("a").alias("z")).first().z) == "2021-03-13 12:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_a_closing_line_break_is_not_part_of_a_value(spark):
+    from tidyload.functions.numbers import DECIMAL_SHAPE, FLOAT_SHAPE, INTEGER_SHAPE, WHOLE_SHAPE
+    from tidyload.functions.timestamps import parse_timestamp
+
+    df = spark.createDataFrame([("2021-07-01\n", "5\n"), ("2021-07-01", "5")], "t string, n string")
+    rows = df.select(parse_timestamp("t").isNotNull(), *[F.col("n").rlike(p) for p in (
+        WHOLE_SHAPE, DECIMAL_SHAPE, INTEGER_SHAPE, FLOAT_SHAPE)]).collect()
+    assert [set(r) for r in rows] == [{False}, {True}]

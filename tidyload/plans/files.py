@@ -58,8 +58,11 @@ def _violations(spec) -> F.Column:
     return total
 
 
-def plan_file_loads(order_feed: DataFrame, stored_ids: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Per-file outcomes and the rows to load, as if files were loaded one by one in path order."""
+def plan_file_loads(order_feed: DataFrame, stored_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-file outcomes and the rows to load, as if files were loaded one by one in path order.
+
+    Every pass drops the files that fail given those still in, at least one a pass, until none does.
+    """
     per_file = first_per_key(clean.typed_orders(order_feed), ["source_file", "order_id"], FILE_ORDER)
     known = stored_ids.select("order_id").filter(F.col("order_id").isNotNull()).distinct() \
         .withColumn("in_store", F.lit(True))
@@ -70,7 +73,7 @@ def plan_file_loads(order_feed: DataFrame, stored_ids: DataFrame, max_rounds: in
 
     loaded = stage(raw.select("source_file"))
     count = loaded.count()
-    for _ in range(max_rounds):
+    while True:
         first = (rows.join(loaded, "source_file", "left_semi").filter(F.col("order_id").isNotNull())
                  .groupBy("order_id").agg(F.min("source_file").alias("first_file")))
         flagged = rows.join(first, "order_id", "left").withColumn(
@@ -84,8 +87,6 @@ def plan_file_loads(order_feed: DataFrame, stored_ids: DataFrame, max_rounds: in
         if n == count:
             break
         loaded, count = now, n
-    else:
-        raise RuntimeError("file outcomes did not settle")
 
     plan = (raw.join(stats, "source_file", "left").join(loaded.withColumn("ok", F.lit(True)), "source_file", "left")
             .select("source_file", "raw_rows",
@@ -134,11 +135,14 @@ def load_files_in_order(order_feed: DataFrame, warehouse: Warehouse, state_dir:
     """
     spark = order_feed.sparkSession
     plan = _read_or_none(spark, f"{state_dir}/plan", FILE_STATS_SCHEMA)
-    if plan is None:
+    ready = _read_or_none(spark, f"{state_dir}/ready")
+    if plan is None or ready is None or ready.isEmpty():
         seed_ids = warehouse.read("orders", ORDERS).select("order_id")
         plan_df, to_load = plan_file_loads(order_feed, seed_ids)
         to_load.write.mode("overwrite").parquet(f"{state_dir}/rows")
         plan_df.write.mode("overwrite").parquet(f"{state_dir}/plan")
+        # written last: a plan without it was cut short and is made again
+        spark.range(1).write.mode("overwrite").parquet(f"{state_dir}/ready")
         plan = spark.read.schema(FILE_STATS_SCHEMA).parquet(f"{state_dir}/plan")
     rows = spark.read.parquet(f"{state_dir}/rows")
     committed = _read_or_none(spark, f"{state_dir}/committed")

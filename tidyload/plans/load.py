@@ -231,8 +231,8 @@ def merge_order_updates(order_updates: DataFrame, warehouse: Warehouse) -> DataF
 
     Per order id the last update in file order wins. A matched order takes
     each non-null value of the update; an unmatched id is inserted; orders
-    without updates are unchanged. The merged table is staged under the
-    shared checkpoint folder, then replaces the stored table; the staged rows
+    without updates are unchanged. The merged table is written as a
+    new version that then takes the stored one's place, so a stop leaves either of them whole; the merged rows
     (with ``last_update_file``) are returned. Re-applying the same updates
     gives the same table.
     """
@@ -249,5 +249,5 @@ def merge_order_updates(order_updates: DataFrame, warehouse: Warehouse) -> DataF
         "last_update_file",
     )
     staged = stage(merged)
-    warehouse.write("orders", conform(staged, ORDERS), "overwrite")
+    warehouse.replace("orders", conform(staged, ORDERS))
     return staged

@@ -74,12 +74,12 @@ def backfill_order_month(orders: DataFrame, orders_folder: str, month: str) -> D
     """Replace only the ``month`` partition of an exported orders folder; return that partition.
 
     ``orders`` is the cleaned order batch over the whole feed (late rows of a
-    month may sit in any file). Dynamic partition overwrite replaces just the
-    partitions present in the written rows, so other months keep their files.
+    month may sit in any file). Only the month's own folder is written, also
+    when the month has no rows any more, so other months keep their files.
     """
     part = with_month(orders, "order_purchase_timestamp", ORDERS_PARTITION).filter(
         F.col(ORDERS_PARTITION) == month)
-    write_partitioned(part, orders_folder, ORDERS_PARTITION, "order_id", dynamic=True)
+    part.drop(ORDERS_PARTITION).write.mode("overwrite").parquet(f"{orders_folder}/{ORDERS_PARTITION}={month}")
     spark = orders.sparkSession
     back = spark.read.schema(_schema(ORDERS, ORDERS_PARTITION)).parquet(orders_folder)
     return back.filter(F.col(ORDERS_PARTITION) == month).drop(ORDERS_PARTITION)

@@ -20,6 +20,8 @@ catalog table can be used the same way through :func:`read_table` and
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -66,12 +68,19 @@ def bind_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*spec.column_names)
 
 
+_VERSIONS = "table_versions"
+
+
 class Warehouse:
     """A folder of Parquet tables, one sub-folder per table name."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._current: dict[str, str] = {}
+        if self.exists(_VERSIONS):
+            for row in self.read(_VERSIONS).orderBy("at").collect():
+                self._current[row.name] = row.folder
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, specs: dict[str, TableSpec]) -> "Warehouse":
@@ -82,14 +91,16 @@ class Warehouse:
         return wh
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{self._current.get(name, name)}"
 
     def exists(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
-        except AnalysisException:
-            return False
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise  # a table that cannot be read is not an empty one
 
     def read(self, name: str, spec: TableSpec | None = None) -> DataFrame:
         """The table's rows; an absent table reads as empty when its spec is given."""
@@ -102,6 +113,18 @@ class Warehouse:
     def write(self, name: str, df: DataFrame, mode: str = "append") -> None:
         df.write.mode(mode).parquet(self.path(name))
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Write a new version of a table beside the stored one, then make it the current one.
+
+        Until the single record of the switch is written, the old version is read, so a stop at any
+        point leaves a whole table. Old versions stay on disk.
+        """
+        folder = f"{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self.root}/{folder}")
+        self.write(_VERSIONS, self.spark.createDataFrame([(name, folder, time.time_ns())], "name string, folder string, at bigint")
+                   .coalesce(1))
+        self._current[name] = folder
+
 
 def read_table(spark: SparkSession, target: str, columns: list[str] | None = None,
                catalog: bool = False) -> DataFrame:

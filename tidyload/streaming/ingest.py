@@ -251,8 +251,14 @@ def ingest_stream(spark: SparkSession, landing: dict[str, str], warehouse: Wareh
     q.awaitTermination()
 
 
+def _batch_schema(spec) -> str:
+    return ", ".join(f"`{c.name}` {c.batch_type}" for c in spec.columns)
+
+
 def appended(warehouse: Warehouse, name: str, spec) -> DataFrame:
     """All rows the stream appended to a stored table."""
+    if not warehouse.exists(f"{name}_appended"):
+        return warehouse.spark.createDataFrame([], _batch_schema(spec))
     df = warehouse.spark.read.parquet(warehouse.path(f"{name}_appended"))
     return df.select(*[F.col(c.name).cast(c.batch_type).alias(c.name) for c in spec.columns])
 
