@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.llm.labelled import fold, sample
+from tidyload.llm.labelled import centre, fold, sample
 from tidyload.llm.words import SAME, WORDS_AND_SIGNS, hash_words, ngrams, slices
 
 _BITS = 18
@@ -68,14 +68,28 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _ in range(3):
         for row in seen:
             model.update(*row)
-    yield pa.RecordBatch.from_arrays([pa.array([model.weights().astype(np.float32).tobytes()])], ["weights"])
+    labels = np.array([y for _, _, y in seen])
+    if len(set(labels.tolist())) == 2:
+        yield pa.RecordBatch.from_arrays([pa.array([_calibrated(model.weights(), seen, labels).tobytes()])], ["weights"])
+
+
+def _calibrated(weights: np.ndarray, seen: list[tuple], labels: np.ndarray) -> np.ndarray:
+    """Weights whose log odds are 0 where the fewest training texts are misjudged, and 6 for a usual text.
+
+    Values of a text add up to 1, so the raw log odds of clearly different texts lie close together.
+    """
+    odds = np.array([weights[at] @ values for at, values, _ in seen])
+    shift = centre(odds, labels)
+    spread = min(abs(np.median(odds[labels == y]) + shift) for y in (0, 1))
+    weights[0] += shift  # the always-on feature
+    return (weights * 6 / max(spread, 0.01)).astype(np.float32)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, most: int = 8000) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher for better text) for every document.
 
     Learns from ``labels(doc_id, quality)`` outside the held-out fold, at most ``most`` documents; without
-    any, all scores are 0.5. Null and empty texts get the score of a text without features.
+    labels of both kinds, all scores are 0.5. Null and empty texts get the score of a text without features.
     """
     fitted = sample(docs, labels, "quality", FOLDS, HELD_OUT, most).mapInArrow(_fit, "weights binary").first()
     weights = np.frombuffer(fitted.weights, np.float32) if fitted else np.zeros(1 << _BITS, np.float32)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.llm.labelled import fold, sample
+from tidyload.llm.labelled import centre, fold, sample
 from tidyload.llm.words import mix, slices
 
 _BITS, _SIZE = 17, 8  # of the n-gram table: rows as a power of two, and components
@@ -83,16 +83,6 @@ def worst_passage(texts: list[str | None], table: np.ndarray, bias: float) -> np
     return worst
 
 
-def centre(odds: np.ndarray, labels: np.ndarray) -> float:
-    """What to add to log odds so that even chances fall where the fewest training texts are misjudged."""
-    order = np.argsort(odds)
-    odds, labels = odds[order], labels[order]
-    wrong = np.concatenate([[0], np.cumsum(labels)]) + np.concatenate([np.cumsum((1 - labels)[::-1])[::-1], [0]])
-    at = np.flatnonzero(wrong == wrong.min())
-    cuts = np.clip([odds[max(at[0] - 1, 0)], odds[min(at[-1], len(odds) - 1)]], -20, 20)
-    return -float(np.mean(cuts))
-
-
 class Model:
     """N-gram vectors and softmax weights, trained together by AdaGrad."""
 
