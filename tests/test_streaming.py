@@ -1,6 +1,7 @@
 """Streaming ingestion against a brute-force reading of the same landed rows, across restarts."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -79,6 +80,37 @@ def test_stream_appends_each_first_row_once_and_holds_payments(spark, scratch):
     assert ingest.appended(wh, "payments", PAYMENTS).count() == 2
 
 
+def test_far_dates_pass_and_a_replayed_batch_adds_nothing(spark, scratch):
+    # Made-up orders; pandas could not hold the promised date of the first.
+    far, at = "9999-12-31 00:00:00", "2021-07-01 23:00:00"
+    first = [("f/a.csv", 1, at, "o1", "c", "delivered", TS, None, None, None, far)]
+    second = [("f/b.csv", 1, at, "o1", "c", "shipped", TS, None, None, None, TS),
+              ("f/b.csv", 3, at, "o2", "c", "shipped", TS, None, None, None, TS),
+              ("f/b.csv", 2, at, "o2", "c", "created", TS, None, None, None, TS)]
+    wh = Warehouse.create(spark, f"{scratch}/wh", STORED)
+    for i, batch in enumerate([first, second]):
+        _orders(spark, batch).write.parquet(f"{scratch}/landing/w{i}")
+        ingest.ingest_stream(spark, {"orders": f"{scratch}/landing/*"}, wh, f"{scratch}/cp")
+    # Without its commit record, the last micro-batch counts as unfinished and runs again.
+    last = max(Path(scratch, "cp", "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    last.unlink()
+    Path(last.parent, f".{last.name}.crc").unlink(missing_ok=True)
+    ingest.ingest_stream(spark, {"orders": f"{scratch}/landing/*"}, wh, f"{scratch}/cp")
+    rows = {(r.order_id, r.order_status, r.order_estimated_delivery_date.year)
+            for r in ingest.appended(wh, "orders", ORDERS).collect()}
+    assert rows == {("o1", "delivered", 9999), ("o2", "created", 2021)}
+    assert ingest.appended(wh, "orders", ORDERS).count() == 2
+    assert {tuple(r) for r in ingest.latest_status_counts(wh).collect()} == {("delivered", 1), ("created", 1)}
+
+
+def test_no_valid_order_gives_an_empty_result(spark, scratch):
+    wh = Warehouse.create(spark, f"{scratch}/wh", STORED)
+    _orders(spark, [("f/a.csv", 1, "2021-07-01 23:00:00", None, "c", "delivered", TS, None, None, None, TS)]
+            ).write.parquet(f"{scratch}/landing/w0")
+    ingest.ingest_stream(spark, {"orders": f"{scratch}/landing/*"}, wh, f"{scratch}/cp")
+    assert ingest.appended(wh, "orders", ORDERS).collect() == []
+
+
 def test_daily_counts_close_days_after_the_allowance(spark, scratch):
     rows = [
         ("f/a.csv", 1, "2021-07-01 23:00:00", "o1", "c", "delivered", "2021-07-01 10:00:00", None, None, None, TS),

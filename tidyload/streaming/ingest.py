@@ -6,9 +6,9 @@ once). Every micro-batch is handled by ``foreachBatch``:
 
 1. orders: typed as in the batch load; per order id only the first row in
    landing order ``(landed_at, source_file, source_row)`` counts. That rule
-   runs as a keyed stateful operator (``applyInPandasWithState``): the state
-   store keeps one flag per id already seen, so each micro-batch costs work in
-   proportion to its own rows, not to the history. A first row whose id is already stored,
+   runs as a keyed streaming aggregate: the state store keeps one row per id
+   already seen, so each micro-batch costs work in proportion to its own
+   rows, not to the history. A first row whose id is already stored,
    or that fails the not-null or bound rules, goes to quarantine with its
    reason; the rest is appended. Null-id rows always go to quarantine.
 2. children (payments, reviews): typed and deduplicated the same way (state
@@ -20,7 +20,8 @@ once). Every micro-batch is handled by ``foreachBatch``:
 
 Every table written here is partitioned by ``batch_id`` and written with
 dynamic partition overwrite, and every lookup of earlier results reads only
-partitions of smaller batch ids. A micro-batch replayed after a failure
+partitions of smaller batch ids. Held children and status counts are carried
+from one micro-batch to the next, which reads the last partition alone. A micro-batch replayed after a failure
 therefore rewrites exactly the same partitions, and the query's checkpoint
 keeps progress across restarts: no row is appended twice.
 """
@@ -29,8 +30,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +48,8 @@ from tidyload.operators.integrity import bound_violation
 from tidyload.plans import clean
 from tidyload.sources.tables import Warehouse
 
+STATUS_COUNTS = "order_status string, status_count bigint"
+
 
 def read_landed(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over landed Parquet files of one feed, with its declared text schema."""
@@ -63,39 +64,34 @@ def _write(df: DataFrame, warehouse: Warehouse, name: str, batch_id: int) -> Non
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(warehouse.path(name)))
 
 
-def _earlier(warehouse: Warehouse, name: str, batch_id: int, columns: list[str]) -> DataFrame | None:
-    """Rows written by micro-batches before ``batch_id`` (None when nothing was written yet)."""
+def _batch_schema(spec) -> str:
+    return ", ".join(f"`{c.name}` {c.batch_type}" for c in spec.columns)
+
+
+def _written(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
+    """Everything micro-batches wrote to a table, with its ``batch_id``; no rows if that was nothing."""
+    schema, spark = f"{schema}, batch_id bigint", warehouse.spark
     try:
-        df = warehouse.spark.read.parquet(warehouse.path(name))
-        df.schema
-    except AnalysisException:
-        return None
-    return df.filter(F.col("batch_id") < batch_id).select(*columns)
+        return spark.read.schema(schema).parquet(warehouse.path(name))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def first_seen_per_key(stream: DataFrame, keys: list[str]) -> DataFrame:
+def first_seen_per_key(stream: DataFrame, key: str) -> DataFrame:
     """Streaming: per non-null key, only its first row in landing order across all micro-batches.
 
-    Rows of one key within a micro-batch are ordered by landing order and the
-    first is kept; the key's state then marks it seen, and rows of seen keys
-    in later micro-batches are dropped. Rows with a null key part pass through
-    unchanged (they are never deduplicated).
+    Every row carries the start time of its micro-batch. A key is new as long as all of its rows
+    share one such time; once a later micro-batch adds a row, the times differ and nothing is
+    returned. A replayed micro-batch keeps its time, so it gives the same rows again. Rows with a
+    null key pass through unchanged (they are never deduplicated).
     """
-    null_key = _any([F.col(k).isNull() for k in keys])
-    schema = stream.schema
-
-    def first(key, frames, state):
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        state.update((True,))
-        yield pdf.sort_values(LANDING_ORDER, kind="stable").head(1)
-
-    firsts = stream.filter(~null_key).groupBy(*keys).applyInPandasWithState(
-        first, schema, "seen boolean", "append", "NoTimeout")
-    return firsts.unionByName(stream.filter(null_key))
+    firsts = (stream.filter(F.col(key).isNotNull()).withColumn("__now", F.current_timestamp()).groupBy(key)
+              .agg(F.min_by(F.struct(*stream.columns), F.struct(*LANDING_ORDER)).alias("first"),
+                   F.min("__now").alias("since"), F.max("__now").alias("until"))
+              .filter("since = until").select("first.*"))
+    return firsts.unionByName(stream.filter(F.col(key).isNull()))
 
 
 def _rule(rules):
@@ -148,10 +144,13 @@ class StoreIngest:
         self.children = children
         self.columns = columns
 
-    def stored_ids(self, batch_id: int, include_current: bool) -> DataFrame:
+    def stored_ids(self, batch_id: int) -> DataFrame:
+        """Ids of the stored orders, those appended up to this micro-batch included."""
         seed = self.wh.read("orders", ORDERS).select("order_id")
-        appended = _earlier(self.wh, "orders_appended", batch_id + (1 if include_current else 0), ["order_id"])
-        return seed if appended is None else seed.unionByName(appended)
+        return seed.unionByName(self.appended_orders().filter(F.col("batch_id") <= batch_id).select("order_id"))
+
+    def appended_orders(self) -> DataFrame:
+        return _written(self.wh, "orders_appended", _batch_schema(ORDERS))
 
     def orders(self, typed: DataFrame, batch_id: int) -> None:
         """``typed``: this batch's first rows of new order ids, plus every null-id row."""
@@ -172,43 +171,38 @@ class StoreIngest:
         decided.unpersist()
 
     def child(self, feed: ChildFeed, typed: DataFrame, batch_id: int) -> None:
-        """``typed``: this batch's first rows of new child keys, plus every row with a null key part."""
+        """``typed``: this batch's first rows of new child keys, plus every row with a null key part.
+
+        A valid row is appended when its order is stored by now and held otherwise. Rows held by
+        earlier micro-batches wait for an order that was not stored then, so only an order appended
+        in this one can release them; the others are held on. Each row is appended exactly once.
+        """
         null_key = _any([F.col(k).isNull() for k in feed.keys])
-        firsts = typed.filter(~null_key)
-        decided = firsts.withColumn("reason", _rule(feed.rules())).select(*feed.columns, "reason")
-        decided = decided.unionByName(typed.filter(null_key).select(
-            *feed.columns, F.lit("missing_required").alias("reason"))).persist()
-        _write(decided.filter(F.col("reason").isNull()).select(*feed.columns), self.wh, f"{feed.name}_held", batch_id)
+        reason = F.when(null_key, "missing_required").otherwise(_rule(feed.rules()))
+        decided = typed.withColumn("reason", reason).select(*feed.columns, "reason").persist()
         _write(decided.filter(F.col("reason").isNotNull()), self.wh, f"{feed.name}_quarantine", batch_id)
-        decided.unpersist()
-
-    def release(self, feed: ChildFeed, batch_id: int) -> None:
-        """Append held children whose order is now stored, each exactly once.
 
-        Children held in this micro-batch are appended when their order is
-        stored by now; children held earlier waited for an order that was not
-        stored then, so they can only become ready through an order appended
-        in this micro-batch. Lookups therefore touch this batch's rows and the
-        still unresolved held rows, never everything appended before.
-        """
-        mine = _earlier(self.wh, f"{feed.name}_held", batch_id + 1, feed.columns + ["batch_id"])
-        if mine is None:
-            return
-        new = mine.filter(F.col("batch_id") == batch_id).drop("batch_id")
-        ready = new.join(self.stored_ids(batch_id, include_current=True), "order_id", "left_semi")
-        arrived = _earlier(self.wh, "orders_appended", batch_id + 1, ["order_id", "batch_id"])
-        if arrived is not None:
-            now = arrived.filter(F.col("batch_id") == batch_id).select("order_id")
-            waited = mine.filter(F.col("batch_id") < batch_id).drop("batch_id")
-            ready = ready.unionByName(waited.join(now, "order_id", "left_semi"))
-        _write(ready, self.wh, feed.name + "_appended", batch_id)
+        valid = decided.filter(F.col("reason").isNull()).select(*feed.columns)
+        stored = self.stored_ids(batch_id)
+        ready, waiting = (valid.join(stored, "order_id", how) for how in ("left_semi", "left_anti"))
+        held = (_written(self.wh, f"{feed.name}_held", _batch_schema(feed.spec))
+                .filter(F.col("batch_id") == batch_id - 1).select(*feed.columns))
+        arrived = self.appended_orders().filter(F.col("batch_id") == batch_id).select("order_id")
+        ready = ready.unionByName(held.join(arrived, "order_id", "left_semi"))
+        waiting = waiting.unionByName(held.join(arrived, "order_id", "left_anti"))
+        _write(ready, self.wh, f"{feed.name}_appended", batch_id)
+        _write(waiting, self.wh, f"{feed.name}_held", batch_id)
+        decided.unpersist()
 
     def status_counts(self, batch_id: int) -> None:
-        """Orders per exact status over the seed and everything appended up to this batch."""
-        seed = self.wh.read("orders", ORDERS).select("order_status")
-        mine = _earlier(self.wh, "orders_appended", batch_id + 1, ["order_status"])
-        rows = seed if mine is None else seed.unionByName(mine)
-        counts = rows.groupBy("order_status").agg(F.count(F.lit(1)).alias("status_count"))
+        """Orders per exact status: the counts of the last micro-batch plus what this one appended."""
+        new = self.appended_orders().filter(F.col("batch_id") == batch_id)
+        if batch_id == 0:
+            new = new.select("order_status").unionByName(self.wh.read("orders", ORDERS).select("order_status"))
+        before = _written(self.wh, "status_counts", STATUS_COUNTS).filter(F.col("batch_id") == batch_id - 1)
+        counts = (new.groupBy("order_status").agg(F.count(F.lit(1)).alias("status_count"))
+                  .unionByName(before.drop("batch_id"))
+                  .groupBy("order_status").agg(F.sum("status_count").alias("status_count")))
         _write(counts, self.wh, "status_counts", batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -217,7 +211,6 @@ class StoreIngest:
         self.status_counts(batch_id)
         for feed in self.children:
             self.child(feed, batch.filter(F.col("feed") == feed.name).select(*self.columns[feed.name]), batch_id)
-            self.release(feed, batch_id)
         batch.unpersist()
 
 
@@ -238,33 +231,26 @@ def ingest_stream(spark: SparkSession, landing: dict[str, str], warehouse: Wareh
     for key, (typing, keys) in typed.items():
         t = typing(read_landed(spark, landing[key], FEED_OF[key], max_files_per_trigger))
         columns[key] = t.columns
-        # One state store serves every feed (Spark allows one such operator per query):
+        # One state store serves every feed:
         # the state key is the feed name plus that feed's key, null when a key part is null.
         state_key = F.when(~_any([F.col(k).isNull() for k in keys]),
                            F.to_json(F.struct(F.lit(key).alias("feed"), *[F.col(k) for k in keys])))
         s = t.withColumn("feed", F.lit(key)).withColumn("__key", state_key)
         streams = s if streams is None else streams.unionByName(s, allowMissingColumns=True)
-    streams = first_seen_per_key(streams, ["__key"])
+    streams = first_seen_per_key(streams, "__key")
     handler = StoreIngest(warehouse, list(children), columns)
-    q = (streams.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    q = (streams.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def _batch_schema(spec) -> str:
-    return ", ".join(f"`{c.name}` {c.batch_type}" for c in spec.columns)
-
-
 def appended(warehouse: Warehouse, name: str, spec) -> DataFrame:
     """All rows the stream appended to a stored table."""
-    if not warehouse.exists(f"{name}_appended"):
-        return warehouse.spark.createDataFrame([], _batch_schema(spec))
-    df = warehouse.spark.read.parquet(warehouse.path(f"{name}_appended"))
-    return df.select(*[F.col(c.name).cast(c.batch_type).alias(c.name) for c in spec.columns])
+    return _written(warehouse, f"{name}_appended", _batch_schema(spec)).drop("batch_id")
 
 
 def latest_status_counts(warehouse: Warehouse) -> DataFrame:
     """The status counts after the latest processed micro-batch."""
-    df = warehouse.spark.read.parquet(warehouse.path("status_counts"))
+    df = _written(warehouse, "status_counts", STATUS_COUNTS)
     last = df.agg(F.max("batch_id").alias("b"))
     return df.filter(F.col("batch_id") == last.scalar()).select("order_status", "status_count")
