@@ -67,7 +67,7 @@ def test_bulk_outcome_equals_sequential_load(spark, scratch, seed):
         "*", *[F.lit(TS).cast("timestamp_ntz").alias(c) for c in ORDERS.column_names[3:]])
     load.seed_table(wh, "orders", seed_rows, ORDERS)
     state = os.path.join(scratch, "state")
-    got = {r.source_file: tuple(r)[1:] for r in files.load_files_in_order(feed, wh, state, files_per_commit=3)
+    got = {r.source_file: tuple(r)[1:] for r in files.load_files_in_order(feed, wh, state)
            .collect()}
     want, stored = _brute_force(rows, {"id3"})
     assert got == want
@@ -86,10 +86,10 @@ def test_stopped_load_resumes_to_the_same_result(spark, scratch):
         .withColumn("landed_at", F.lit("2021-07-02 00:00:00").cast("timestamp_ntz"))
     wh = Warehouse.create(spark, os.path.join(scratch, "wh"), STORED)
     state = os.path.join(scratch, "state")
-    files.load_files_in_order(feed, wh, state, files_per_commit=1, max_commits=2)
+    files.load_files_in_order(feed, wh, state, max_commits=2)
     partial = files.stored_orders_view(wh, state).count()
-    files.load_files_in_order(feed, wh, state, files_per_commit=1, max_commits=1)
-    final = files.load_files_in_order(feed, wh, state, files_per_commit=1)
+    files.load_files_in_order(feed, wh, state, max_commits=1)
+    final = files.load_files_in_order(feed, wh, state)
     want, stored = _brute_force(rows, set())
     assert {r.source_file: tuple(r)[1:] for r in final.collect()} == want
     assert partial <= len(stored)

@@ -61,6 +61,36 @@ def test_plan_cut_short_is_made_again(spark, data_dir, scratch):
     assert rows(files.load_files_in_order(few, seeded(spark, data_dir, f"{scratch}/b"), f"{scratch}/sb")) == whole and whole
 
 
+def test_file_load_stopped_while_writing_rows_or_committing(spark, data_dir, scratch, monkeypatch):
+    few = feed(spark, data_dir).where("source_file < 'landing/orders/2021/08'")
+    whole, other = (seeded(spark, data_dir, f"{scratch}/{x}") for x in "ab")
+    plan = rows(files.load_files_in_order(few, whole, f"{scratch}/sa"))
+    before = rows(other.read("orders"))
+
+    # stopped after the rows, before the plan: nothing is visible
+    few.limit(1).write.parquet(f"{scratch}/sb/rows")
+    assert rows(files.stored_orders_view(other, f"{scratch}/sb")) == before
+
+    # stopped while the second record is being written
+    add, calls = files._CommitRecords.add, []
+
+    def stop(self, name):
+        calls.append(name)
+        if len(calls) == 2:
+            Path(scratch, "sb", "committed", "_draft").write_text(name[:9])
+            raise KeyboardInterrupt
+        add(self, name)
+
+    monkeypatch.setattr(files._CommitRecords, "add", stop)
+    with pytest.raises(KeyboardInterrupt):
+        files.load_files_in_order(few, other, f"{scratch}/sb")
+    monkeypatch.undo()
+    assert calls == sorted(calls)
+    assert len(before) < len(rows(files.stored_orders_view(other, f"{scratch}/sb")))
+    assert rows(files.load_files_in_order(few, other, f"{scratch}/sb")) == plan
+    assert rows(files.stored_orders_view(other, f"{scratch}/sb")) == rows(files.stored_orders_view(whole, f"{scratch}/sa"))
+
+
 def test_backfill_of_an_emptied_month(spark, data_dir, scratch):
     orders = clean.clean_orders(feed(spark, data_dir))
     for month in ("2022-03", "2022-04"):

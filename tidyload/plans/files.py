@@ -14,17 +14,18 @@ exactly the sequential outcome. Each round is a few whole-table joins and
 aggregates (no per-file Spark jobs); rounds end when the set stops changing,
 usually after two or three.
 
-Durability: the per-file plan and the rows to load are staged once under a
-state folder; each commit then writes its files' rows into the
-``orders_by_file`` table (one partition per landed file, replaced on rewrite)
-and appends the files to the ``committed`` record. The stored orders table
-is the seed table plus the partitions of committed files only, so a stop at
-any point, even mid-write, leaves no partial file visible, and a restart
-continues from the first uncommitted file.
+Durability: the per-file plan and the rows to load are written once under a
+state folder. Then each file is committed on its own, in path order, by a
+small record that appears whole or not at all. The stored orders table is the
+seed table plus the rows of committed files only, so a stop at any point
+leaves no partial file visible, and a restart goes on with the first file
+without a record.
 """
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,67 +100,70 @@ def plan_file_loads(order_feed: DataFrame, stored_ids: DataFrame) -> tuple[DataF
     return plan, to_load
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def _complete(spark: SparkSession, state_dir: str) -> bool:
+    """Whether the plan and its rows were written to the end."""
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
+        return not spark.read.schema("id bigint").parquet(f"{state_dir}/ready").isEmpty()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+class _CommitRecords:
+    """One small text file per committed landed file, holding its name."""
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark, self.jvm = spark, spark._jvm
+        self.folder = self.jvm.org.apache.hadoop.fs.Path(f"{state_dir}/committed")
+        self.fs = self.folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.fs.mkdirs(self.folder)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.option("wholetext", True).text(self.folder.toString()).toDF("source_file")
+
+    def add(self, source_file: str) -> None:
+        """Write the record under a name that readers skip, then rename it in one step."""
+        name = self.jvm.java.util.UUID.randomUUID().toString()
+        draft, final = (self.jvm.org.apache.hadoop.fs.Path(self.folder, x) for x in (f"_{name}", name))
+        out = self.fs.create(draft)
+        out.write(bytearray(source_file.encode()))
+        out.close()
+        if not self.fs.rename(draft, final):
+            raise OSError(f"could not commit {source_file}")
 
 
 def stored_orders_view(warehouse: Warehouse, state_dir: str) -> DataFrame:
     """The stored orders table: seed rows plus the rows of committed files."""
     spark = warehouse.spark
     seed = warehouse.read("orders", ORDERS)
-    committed = _read_or_none(spark, f"{state_dir}/committed")
-    by_file = _read_or_none(spark, warehouse.path("orders_by_file"))
-    if committed is None or by_file is None:
+    if not _complete(spark, state_dir):
         return seed
-    return seed.unionByName(by_file.join(committed.select(F.col("source_file").alias("load_file")),
-                                         "load_file", "left_semi").select(*ORDER_COLUMNS))
+    rows = spark.read.parquet(f"{state_dir}/rows")
+    committed = _CommitRecords(spark, state_dir).read().withColumnRenamed("source_file", "load_file")
+    return seed.unionByName(rows.join(committed, "load_file", "left_semi").drop("load_file"))
 
 
 def load_files_in_order(order_feed: DataFrame, warehouse: Warehouse, state_dir: str,
-                        files_per_commit: int = 100, max_commits: int | None = None) -> DataFrame:
+                        max_commits: int | None = None) -> DataFrame:
     """Load the order feed file by file (see module doc); returns the per-file outcome rows.
 
-    ``state_dir`` keeps the plan and the commit record; rerunning with the same
-    ``state_dir`` resumes. Each commit covers up to ``files_per_commit``
-    consecutive files (each still all-or-nothing): one Spark write per landed
-    file costs about half a second of scheduling, which dominates when a feed
-    lands hundreds of small files a day. ``max_commits`` bounds the commits of this call (the
-    rest wait for the next call); the result is complete once every loaded
-    file is committed.
+    ``state_dir`` keeps the plan, the rows and the commit records; rerunning with the same
+    ``state_dir`` resumes. ``max_commits`` ends this call after so many files (the rest wait for
+    the next call); the result is complete once every loaded file is committed.
     """
     spark = order_feed.sparkSession
-    plan = _read_or_none(spark, f"{state_dir}/plan", FILE_STATS_SCHEMA)
-    ready = _read_or_none(spark, f"{state_dir}/ready")
-    if plan is None or ready is None or ready.isEmpty():
-        seed_ids = warehouse.read("orders", ORDERS).select("order_id")
-        plan_df, to_load = plan_file_loads(order_feed, seed_ids)
-        to_load.write.mode("overwrite").parquet(f"{state_dir}/rows")
-        plan_df.write.mode("overwrite").parquet(f"{state_dir}/plan")
+    if not _complete(spark, state_dir):
+        plan, to_load = plan_file_loads(order_feed, warehouse.read("orders", ORDERS).select("order_id"))
+        stored = to_load.select("load_file", *[F.col(c.name).cast(c.stored_type).alias(c.name) for c in ORDERS.columns])
+        stored.repartitionByRange("load_file").write.mode("overwrite").parquet(f"{state_dir}/rows")
+        plan.write.mode("overwrite").parquet(f"{state_dir}/plan")
         # written last: a plan without it was cut short and is made again
         spark.range(1).write.mode("overwrite").parquet(f"{state_dir}/ready")
-        plan = spark.read.schema(FILE_STATS_SCHEMA).parquet(f"{state_dir}/plan")
-    rows = spark.read.parquet(f"{state_dir}/rows")
-    committed = _read_or_none(spark, f"{state_dir}/committed")
-    pending = plan.filter(F.col("outcome") == "loaded").select("source_file")
-    if committed is not None:
-        pending = pending.join(committed, "source_file", "left_anti")
-    # The list of remaining file names (metadata, one short string per landed file) drives the commits.
-    files = [r.source_file for r in pending.orderBy("source_file").collect()]
-    chunks = [files[i:i + files_per_commit] for i in range(0, len(files), files_per_commit)]
-    if max_commits is not None:
-        chunks = chunks[:max_commits]
-    for chunk in chunks:
-        part = rows.filter(F.col("load_file").isin(chunk))
-        stored = part.select(*[F.col(c.name).cast(c.stored_type).alias(c.name) for c in ORDERS.columns],
-                             "load_file")
-        (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_file").parquet(warehouse.path("orders_by_file")))
-        spark.createDataFrame([(f,) for f in chunk], "source_file string").write.mode("append") \
-            .parquet(f"{state_dir}/committed")
+    plan = spark.read.schema(FILE_STATS_SCHEMA).parquet(f"{state_dir}/plan")
+    records = _CommitRecords(spark, state_dir)
+    pending = (plan.filter(F.col("outcome") == "loaded").join(records.read(), "source_file", "left_anti")
+               .select("source_file").orderBy("source_file"))
+    for row in islice(pending.toLocalIterator(), max_commits):
+        records.add(row.source_file)
     return plan
