@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyload.plans.checks import Batches
-from tidyload.plans import approx, audits, checks, clean, history, models, reports
+from tidyload.plans import approx, audits, catalog, checks, clean, history, models, reports
 from tidyload.session import new_run_dir
 from tidyload.sources import export
 from tidyload.sources.feeds import Tables
@@ -362,3 +362,11 @@ def predict_review_score(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted review score of delivered orders without a review."""
     b = _batches(spark, folder)
     return models.predict_review_score(b.reviews, b.stored_orders, b.payments)
+
+
+def load_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every valid row into a new catalog database, and describe the columns of its tables."""
+    location = new_run_dir(spark, "catalog")
+    database = location.rsplit("/", 1)[1].replace("-", "_")
+    catalog.load_catalog(Tables(spark, folder), database, location)
+    return catalog.describe(spark, database)

@@ -12,6 +12,7 @@ group, as in a dataframe library's ``drop_duplicates``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,17 +58,34 @@ def duplicate_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def join_per_key(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` with the ``figures`` of their key (one row per key); nulls match nulls.
+
+    Rows whose key is null throughout, often the largest group, take their single row of figures
+    by broadcast, so they are not gathered into one task of the join.
+    """
+    named = figures.select(*[F.col(k).alias(f"__{k}") for k in keys], *[c for c in figures.columns if c not in keys])
+
+    def absent(prefix: str) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(prefix + k).isNull() for k in keys])
+
+    def match(rows: DataFrame, side: DataFrame) -> DataFrame:
+        return rows.join(side, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+
+    return (match(df.filter(~absent("")), named.filter(~absent("__")))
+            .unionByName(match(df.filter(absent("")), F.broadcast(named.filter(absent("__")))))
+            .drop(*[f"__{k}" for k in keys]))
+
+
 def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key occurs more than once, the first copy included, with ``copies``.
 
     Counts come from a partially aggregated ``groupBy`` joined back on the key
-    (null-safe), rather than a count over a window, so a hot key is never
-    gathered into one task.
+    rather than a count over a window, so a hot key is never gathered into one task.
     """
     counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
               .filter(F.col("copies") > 1))
-    cond = [df[k].eqNullSafe(counts[k]) for k in keys]
-    return df.join(counts, cond, "inner").select(df["*"], counts["copies"])
+    return join_per_key(df, counts, keys)
 
 
 def null_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -47,6 +47,14 @@ def orphans(child: DataFrame, parent_keys: DataFrame, on: Sequence[str]) -> Data
     )
 
 
+def flag_referenced(child: DataFrame, parent_keys: DataFrame, on: str, flag: str) -> DataFrame:
+    """All child rows with a boolean ``flag``: whether the key is a parent key. Null keys skip the join."""
+    known = parent_keys.select(on).filter(F.col(on).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    named = child.filter(F.col(on).isNotNull()).join(known, on, "left").select(
+        *child.columns, F.coalesce(flag, F.lit(False)).alias(flag))
+    return named.unionByName(child.filter(F.col(on).isNull()).withColumn(flag, F.lit(False)))
+
+
 def _rows(table: str, pairs: list[tuple[str, Column]], df: DataFrame) -> DataFrame:
     """One aggregate pass producing one (table, constraint, violations) row per pair."""
     agg = df.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(f"c{i}") for i, (_, c) in enumerate(pairs)])
@@ -98,6 +106,13 @@ def check_bounds(df: DataFrame, spec: TableSpec) -> DataFrame:
     return _rows(spec.name, pairs, df)
 
 
+def row_violations(spec: TableSpec) -> Column:
+    """Number of failed not-null and bound checks of one row."""
+    failed = [F.col(c).isNull() for c in spec.required]
+    failed += [v for c in spec.columns if (v := bound_violation(F.col(c.name), c)) is not None]
+    return sum((F.coalesce(v, F.lit(False)).cast("int") for v in failed), F.lit(0))
+
+
 def row_checks(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Row count, not-null and bound violations of a batch from one aggregate pass.
 

@@ -14,8 +14,8 @@ from tidyload.datasets import FEED_TIME_COLUMNS, FILE_ORDER, LINEAGE
 from tidyload.functions import is_null_token, parse_timestamp, without_token
 from tidyload.functions.numbers import FLOAT_SHAPE, INTEGER_SHAPE
 from tidyload.functions.timestamps import micros_between
-from tidyload.operators.dedup import duplicate_count
-from tidyload.operators.integrity import orphans
+from tidyload.operators.dedup import duplicate_count, join_per_key
+from tidyload.operators.integrity import flag_referenced, orphans
 from tidyload.operators.summary import preview, profile_columns
 from tidyload.plans import clean
 from tidyload.plans import sqltext as _q
@@ -180,9 +180,7 @@ def repeated_order_rows(order_feed: DataFrame) -> DataFrame:
     ).filter(F.col("copies") > 1)
     payloads = (rows.select("order_id", payload.alias("p")).distinct()
                 .groupBy("order_id").agg(F.count(F.lit(1)).alias("payload_count")))
-    info = per_id.alias("a").join(payloads.alias("b"), F.col("a.order_id").eqNullSafe(F.col("b.order_id")))
-    info = info.select(F.col("a.order_id").alias("k"), "copies", "first", "payload_count")
-    out = rows.join(info, rows["order_id"].eqNullSafe(info["k"]))
+    out = join_per_key(rows, join_per_key(per_id, payloads, ["order_id"]), ["order_id"])
     return out.select(
         "source_file", "source_row", "order_id", "customer_id", "order_status", "copies", "payload_count",
         ((F.col("first.source_file") == F.col("source_file"))
@@ -266,12 +264,11 @@ def order_update_lag(order_updates: DataFrame, parent_ids: DataFrame) -> DataFra
     to its landing, over rows with a valid purchase time.
     """
     updates = clean.clean_order_updates(order_updates)
-    known = parent_ids.select("order_id").distinct().withColumn("__known", F.lit(True))
     days = micros_between("order_purchase_timestamp", "landed_at") / 8.64e10
-    return (updates.join(known, "order_id", "left")
+    return (flag_referenced(updates, parent_ids, "order_id", "__known")
             .groupBy(F.date_format("landed_at", "yyyy-MM").alias("landed_month"))
             .agg(F.count(F.lit(1)).alias("update_rows"),
-                 F.count_if(F.coalesce(F.col("__known"), F.lit(False))).alias("known_rows"),
+                 F.count_if("__known").alias("known_rows"),
                  F.avg(days).alias("avg_days_after_purchase"),
                  F.max(days).alias("max_days_after_purchase")))
 

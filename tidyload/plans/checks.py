@@ -19,7 +19,8 @@ from tidyload.operators.integrity import (
     check_foreign_key as foreign_key,
     check_not_null as not_null,
     check_primary_key as primary_key,
-    row_checks,
+    flag_referenced,
+    row_violations,
 )
 from tidyload.operators.summary import table_counts
 from tidyload.plans import clean
@@ -93,37 +94,54 @@ def check_foreign_key(b: Batches, filtered: bool = False) -> DataFrame:
     return _union([foreign_key(pay, PAYMENTS, parents), foreign_key(rev, REVIEWS, parents)])
 
 
+def _children(b: Batches) -> DataFrame:
+    """Deduplicated payments and reviews as narrow rows: key, failed row checks, and whether the order is known."""
+    payments = b.payments_unfiltered.select(
+        F.lit("payments").alias("table_name"), "order_id", F.col("order_id").alias("key"),
+        F.col("payment_sequential").alias("part"), row_violations(PAYMENTS).alias("failed"))
+    reviews = b.reviews_unfiltered.select(
+        F.lit("reviews").alias("table_name"), "order_id", F.col("review_id").alias("key"),
+        F.lit(None).cast("bigint").alias("part"), row_violations(REVIEWS).alias("failed"))
+    return flag_referenced(payments.unionByName(reviews), b.parents, "order_id", "known")
+
+
 def load_gate(b: Batches) -> DataFrame:
     """Per table: batch rows, summed violations, and whether the batch may be appended.
 
-    Row count, not-null and bound checks of a batch come from one aggregate
-    pass; key checks add one grouping (and the stored-key semi join for orders).
+    Each feed is cleaned once and both child feeds meet the parent ids in one join, which also
+    settles the foreign keys. Rows, failed checks and repeated keys then come from one grouping.
     """
-    parents = {"orders": b.parents}
-    checks = _union([
-        row_checks(b.orders, ORDERS), primary_key(b.orders, ORDERS, b.order_store),
-        row_checks(b.payments, PAYMENTS), primary_key(b.payments, PAYMENTS), foreign_key(b.payments, PAYMENTS, parents),
-        row_checks(b.reviews, REVIEWS), primary_key(b.reviews, REVIEWS), foreign_key(b.reviews, REVIEWS, parents),
-    ])
-    is_rows = F.col("constraint_name") == "__rows"
-    per = checks.groupBy("table_name").agg(
-        F.sum(F.when(is_rows, F.col("violations"))).cast("bigint").alias("batch_rows"),
-        F.sum(F.when(~is_rows, F.col("violations"))).cast("bigint").alias("violations"))
-    return per.select("table_name", "batch_rows", "violations",
-                      ((F.col("violations") == 0) & (F.col("batch_rows") > 0)).alias("may_load"))
+    orders = flag_referenced(b.orders, b.order_store, "order_id", "stored").select(
+        F.lit("orders").alias("table_name"), F.col("order_id").alias("key"), F.lit(None).cast("bigint").alias("part"),
+        (row_violations(ORDERS) + F.col("stored").cast("int")).alias("failed"))
+    rows = orders.unionByName(_children(b).filter("known").select(*orders.columns))
+    per_key = rows.groupBy("table_name", "key", "part").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("failed").alias("failed"))
+    found = per_key.groupBy("table_name").agg(
+        F.sum("rows").alias("batch_rows"), F.sum(F.col("failed") + F.col("rows") - 1).alias("violations"))
+    tables = b.order_feed.sparkSession.createDataFrame([(t,) for t in ("orders", "payments", "reviews")], "table_name string")
+    return tables.join(found, "table_name", "left").fillna(0).select(
+        "table_name", "batch_rows", "violations",
+        ((F.col("violations") == 0) & (F.col("batch_rows") > 0)).alias("may_load"))
 
 
 def stage_row_counts(b: Batches, raw: dict[str, DataFrame]) -> DataFrame:
-    """Rows per table at the raw, deduplicated and referenced stages."""
-    stages = [
-        ("orders", "raw", raw["orders"]), ("orders", "deduplicated", b.orders), ("orders", "referenced", b.orders),
-        ("payments", "raw", raw["payments"]), ("payments", "deduplicated", b.payments_unfiltered),
-        ("payments", "referenced", b.payments),
-        ("reviews", "raw", raw["reviews"]), ("reviews", "deduplicated", b.reviews_unfiltered),
-        ("reviews", "referenced", b.reviews),
-    ]
-    return _union([df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(t).alias("table_name"), F.lit(s).alias("stage"), "row_count") for t, s, df in stages])
+    """Rows per table at the raw, deduplicated and referenced stages, cleaning each feed once."""
+    children, rows = _children(b), F.count(F.lit(1))
+
+    def of(table: str):
+        return F.col("table_name") == table
+
+    frames = [df.agg(F.array(F.struct(F.lit(t).alias("table_name"), F.lit("raw").alias("stage"),
+                                      rows.alias("row_count"))).alias("counts")) for t, df in raw.items()]
+    frames.append(b.orders.agg(F.array(*[F.struct(F.lit("orders").alias("table_name"), F.lit(s).alias("stage"),
+                                                  rows.alias("row_count"))
+                                         for s in ("deduplicated", "referenced")]).alias("counts")))
+    frames.append(children.agg(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), F.lit(s).alias("stage"), F.count_if(cond).alias("row_count"))
+        for t in ("payments", "reviews")
+        for s, cond in (("deduplicated", of(t)), ("referenced", of(t) & F.col("known")))]).alias("counts")))
+    return _union(frames).select(F.inline("counts"))
 
 
 def store_row_counts(b: Batches) -> DataFrame:

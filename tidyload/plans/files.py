@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from tidyload.datasets import FILE_ORDER, ORDER_COLUMNS, ORDERS
 from tidyload.operators.dedup import first_per_key
-from tidyload.operators.integrity import bound_violation
+from tidyload.operators.integrity import flag_referenced, row_violations
 from tidyload.plans import clean
 from tidyload.sources.tables import Warehouse, stage
 
@@ -47,29 +47,14 @@ FILE_STATS_SCHEMA = T.StructType([
 ])
 
 
-def _violations(spec) -> F.Column:
-    """Number of failed not-null and bound checks of one row."""
-    total = F.lit(0)
-    for c in spec.columns:
-        if not c.nullable:
-            total = total + F.col(c.name).isNull().cast("int")
-        v = bound_violation(F.col(c.name), c)
-        if v is not None:
-            total = total + F.coalesce(v, F.lit(False)).cast("int")
-    return total
-
-
 def plan_file_loads(order_feed: DataFrame, stored_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-file outcomes and the rows to load, as if files were loaded one by one in path order.
 
     Every pass drops the files that fail given those still in, at least one a pass, until none does.
     """
     per_file = first_per_key(clean.typed_orders(order_feed), ["source_file", "order_id"], FILE_ORDER)
-    known = stored_ids.select("order_id").filter(F.col("order_id").isNotNull()).distinct() \
-        .withColumn("in_store", F.lit(True))
-    rows = stage(per_file.join(known, "order_id", "left").select(
-        "source_file", *ORDER_COLUMNS, F.coalesce("in_store", F.lit(False)).alias("in_store"),
-        _violations(ORDERS).alias("bad")))
+    rows = stage(flag_referenced(per_file, stored_ids, "order_id", "in_store").select(
+        "source_file", *ORDER_COLUMNS, "in_store", row_violations(ORDERS).alias("bad")))
     raw = order_feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("raw_rows"))
 
     loaded = stage(raw.select("source_file"))

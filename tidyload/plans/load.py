@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidyload.functions import without_token
 from tidyload.datasets import ORDER_COLUMNS, ORDERS, PAYMENT_COLUMNS, PAYMENTS, REVIEW_COLUMNS, REVIEWS
 from tidyload.operators.dedup import duplicate_count, last_per_key
-from tidyload.operators.integrity import bound_violation, keep_referenced, orphans
+from tidyload.operators.integrity import bound_violation, flag_referenced, keep_referenced, orphans
 from tidyload.plans import clean
 from tidyload.plans.audits import _raw_keys
 from tidyload.sources.tables import AppendResult, Warehouse, append, conform, stage
@@ -57,11 +57,10 @@ def load_orders(order_feed: DataFrame, warehouse: Warehouse) -> LoadReport:
 def load_payments(payment_feed: DataFrame, warehouse: Warehouse, parent_ids: DataFrame | None = None) -> LoadReport:
     """Clean, deduplicate and parent-filter payments, then check and append them.
 
-    The row count before the parent filter is computed in the same Spark job
-    as the constraint checks.
+    The deduplicated rows are staged, so counting them does not clean the feed again.
     """
     parents = parent_ids if parent_ids is not None else stored_order_ids(warehouse)
-    deduped = clean.dedup_payments(payment_feed)
+    deduped = stage(clean.dedup_payments(payment_feed).select(*PAYMENT_COLUMNS))
     batch = keep_referenced(deduped, parents, ["order_id"]).select(*PAYMENT_COLUMNS)
     result = append(batch, warehouse, PAYMENTS, parents={"orders": parents}, count_also={"deduplicated": deduped})
     metrics = {"deduplicated_rows": result.metrics["deduplicated"], "referenced_rows": result.rows}
@@ -83,7 +82,7 @@ def load_reviews(review_feed: DataFrame, warehouse: Warehouse, parent_ids: DataF
     """Clean and deduplicate reviews, then parent-filter (after dedup), check and append them."""
     parents = parent_ids if parent_ids is not None else stored_order_ids(warehouse)
     metrics = review_audit(review_feed, parents)
-    deduped = clean.dedup_reviews(review_feed)
+    deduped = stage(clean.dedup_reviews(review_feed).select(*REVIEW_COLUMNS))
     batch = keep_referenced(deduped, parents, ["order_id"]).select(*REVIEW_COLUMNS)
     result = append(batch, warehouse, REVIEWS, parents={"orders": parents}, count_also={"deduplicated": deduped})
     metrics.update({"deduplicated_rows": result.metrics["deduplicated"], "referenced_rows": result.rows})
@@ -148,12 +147,6 @@ def _any(conds):
     return out
 
 
-def _flag_known(rows: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
-    """Add a boolean column telling whether the row's order id is among ``ids``."""
-    known = ids.select("order_id").filter(F.col("order_id").isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return rows.join(known, "order_id", "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 def _split_write(rows: DataFrame, columns: list[str], spec, warehouse: Warehouse, table: str,
                  quarantine: str) -> DataFrame:
     staged = stage(rows.select(*columns, "outcome"))
@@ -168,23 +161,27 @@ def _required(spec, alias=None):
     return [F.col(c).isNull() for c in spec.required]
 
 
-def load_orders_with_quarantine(order_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append valid cleaned orders; quarantine the rest with a reason. Never fails on data."""
-    rows = _flag_known(clean.clean_orders(order_feed), warehouse.read("orders", ORDERS), "__stored")
+def order_outcomes(order_feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Cleaned orders with ``outcome``: ``loaded`` for valid new ones, else the reason to set them aside."""
+    rows = flag_referenced(clean.clean_orders(order_feed), stored, "order_id", "__stored")
     outcome = _first_outcome([
         ("missing_required", _any(_required(ORDERS))),
         ("too_long", _any([F.char_length("order_id") > 50, F.char_length("customer_id") > 50,
                            F.char_length("order_status") > 20])),
         ("already_stored", F.col("__stored")),
     ])
-    return _split_write(rows.withColumn("outcome", outcome), ORDER_COLUMNS, ORDERS, warehouse,
-                        "orders", "orders_quarantine")
+    return rows.withColumn("outcome", outcome).select(*ORDER_COLUMNS, "outcome")
 
 
-def load_payments_with_quarantine(payment_feed: DataFrame, parent_ids: DataFrame,
-                                  warehouse: Warehouse) -> DataFrame:
-    """Append valid cleaned payments; quarantine orphans and invalid rows. Never fails on data."""
-    rows = _flag_known(clean.dedup_payments(payment_feed), parent_ids, "__known")
+def load_orders_with_quarantine(order_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Append valid cleaned orders; quarantine the rest with a reason. Never fails on data."""
+    return _split_write(order_outcomes(order_feed, warehouse.read("orders", ORDERS)), ORDER_COLUMNS, ORDERS,
+                        warehouse, "orders", "orders_quarantine")
+
+
+def payment_outcomes(payment_feed: DataFrame, parent_ids: DataFrame) -> DataFrame:
+    """Deduplicated payments with ``outcome``: ``loaded`` for valid ones of known orders, else the reason."""
+    rows = flag_referenced(clean.dedup_payments(payment_feed), parent_ids, "order_id", "__known")
     bounds = [bound_violation(F.col(c), PAYMENTS.column(c))
               for c in ("payment_type", "payment_sequential", "payment_installments", "payment_value")]
     outcome = _first_outcome([
@@ -192,14 +189,18 @@ def load_payments_with_quarantine(payment_feed: DataFrame, parent_ids: DataFrame
         ("orphan", ~F.col("__known")),
         ("out_of_bounds", _any(bounds)),
     ])
-    return _split_write(rows.withColumn("outcome", outcome), PAYMENT_COLUMNS, PAYMENTS, warehouse,
+    return rows.withColumn("outcome", outcome).select(*PAYMENT_COLUMNS, "outcome")
+
+
+def load_payments_with_quarantine(payment_feed: DataFrame, parent_ids: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Append valid cleaned payments; quarantine orphans and invalid rows. Never fails on data."""
+    return _split_write(payment_outcomes(payment_feed, parent_ids), PAYMENT_COLUMNS, PAYMENTS, warehouse,
                         "payments", "payments_quarantine")
 
 
-def load_reviews_with_quarantine(review_feed: DataFrame, parent_ids: DataFrame,
-                                 warehouse: Warehouse) -> DataFrame:
-    """Append valid cleaned reviews; quarantine orphans and invalid rows. Never fails on data."""
-    rows = _flag_known(clean.dedup_reviews(review_feed), parent_ids, "__known")
+def review_outcomes(review_feed: DataFrame, parent_ids: DataFrame) -> DataFrame:
+    """Deduplicated reviews with ``outcome``: ``loaded`` for valid ones of known orders, else the reason."""
+    rows = flag_referenced(clean.dedup_reviews(review_feed), parent_ids, "order_id", "__known")
     bounds = [bound_violation(F.col(c), REVIEWS.column(c))
               for c in ("review_id", "order_id", "review_comment_title", "review_comment_message", "review_score")]
     outcome = _first_outcome([
@@ -207,7 +208,12 @@ def load_reviews_with_quarantine(review_feed: DataFrame, parent_ids: DataFrame,
         ("orphan", ~F.col("__known")),
         ("out_of_bounds", _any(bounds)),
     ])
-    return _split_write(rows.withColumn("outcome", outcome), REVIEW_COLUMNS, REVIEWS, warehouse,
+    return rows.withColumn("outcome", outcome).select(*REVIEW_COLUMNS, "outcome")
+
+
+def load_reviews_with_quarantine(review_feed: DataFrame, parent_ids: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Append valid cleaned reviews; quarantine orphans and invalid rows. Never fails on data."""
+    return _split_write(review_outcomes(review_feed, parent_ids), REVIEW_COLUMNS, REVIEWS, warehouse,
                         "reviews", "reviews_quarantine")
 
 

@@ -8,8 +8,9 @@ rows an error. Spark's defaults differ, so the reader
 * parses with ``multiLine`` and ``escape='"'`` so quoted line breaks survive
   (a multi-line file is read by one task; split big free-text inputs into
   several files, and pass ``multiline=False`` for files without them);
-* reads the header first and builds an all-text schema from it, plus one
-  spare trailing column: a row with an extra field fails the read;
+* reads every file's first line, so that files which order their columns
+  differently, or lack some, are each read by their own header names (a header
+  name holds no line break); a row with an extra field fails the read;
 * turns null tokens into nulls, then applies the declared types strictly
   (see :mod:`tidyload.functions.numbers`);
 * keeps file order as ``(source_file, source_offset, source_seq)`` captured on
@@ -19,6 +20,8 @@ rows an error. Spark's defaults differ, so the reader
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +39,7 @@ from tidyload.functions.numbers import FLOAT_SHAPE
 
 CSV_ORDER = ["source_file", "source_offset", "source_seq"]
 _SPARE = "__spare_field"
+_FIELD = "__field_"  # keeps columns of the files apart from the lineage columns
 
 
 def _typed(c: Column, name: str, type_name: str) -> Column:
@@ -85,40 +89,59 @@ def infer_text_type(df: DataFrame, columns: list[str]) -> dict[str, str]:
     return out
 
 
+def headers(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file`` and ``header`` (its first line that is not empty) of every file."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"), F.regexp_replace("value", "^\ufeff", "").alias("header"),
+        F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line")).alias("at"))
+    return lines.filter("header <> ''").groupBy("source_file").agg(F.min_by("header", "at").alias("header"))
+
+
 def read_csv(spark: SparkSession, path: str, types: dict[str, str] | None = None, *,
-             multiline: bool = True, infer_rest: bool = False,
+             multiline: bool = True, infer_rest: bool = False, lineage: bool = True,
              tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
-    """Read headed CSV files, typing columns by name.
+    """Read headed CSV files, binding columns by name in every file and typing them by name.
 
     ``types`` maps column names to type names (``string``, ``bigint``, ``int``,
     ``double``, ``decimal(p,s)``, ``timestamp_ntz``, ``date``). Columns absent
-    from it stay text, or are inferred with ``infer_rest=True``. Lineage
-    columns ``source_file``, ``source_offset`` and ``source_seq`` come first.
+    from it stay text, or are inferred with ``infer_rest=True``. A column that a
+    file lacks is null in its rows. Lineage columns ``source_file``,
+    ``source_offset`` and ``source_seq`` come first, unless ``lineage=False``.
     """
     types = dict(types or {})
-    header = (spark.read.options(header=True, multiLine=multiline, escape='"', inferSchema=False)
-              .csv(path).columns)
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header]
-                          + [T.StructField(_SPARE, T.StringType(), True)])
-    raw = (spark.read.schema(schema)
+    found = headers(spark, path)
+    # The distinct header lines are as few as the layouts in use.
+    layouts = {r.header: next(csv.reader([r.header])) for r in found.select("header").distinct().orderBy("header").collect()}
+    header = list(dict.fromkeys(name for names in layouts.values() for name in names))
+    places = [f"_{i}" for i in range(max(map(len, layouts.values()), default=0))] + [_SPARE]
+    raw = (spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in places]))
            .options(header=True, multiLine=multiline, escape='"', enforceSchema=True, mode="PERMISSIVE")
-           .csv(path))
+           .csv(path)
+           .select(F.col("_metadata.file_path").alias("source_file"),
+                   F.col("_metadata.file_block_start").alias("source_offset"),
+                   F.monotonically_increasing_id().alias("source_seq"), *places))
+    if len(layouts) > 1:
+        raw = raw.join(found, "source_file")
+
+    def of_layout(value) -> Column:
+        """The column that ``value`` picks from a row, given the column names of its file."""
+        if len(layouts) < 2:
+            return next((value(names) for names in layouts.values()), F.lit(None).cast("string"))
+        return F.coalesce(*[F.when(F.col("header") == line, value(names)) for line, names in layouts.items()])
+
+    def named(name: str) -> Column:
+        return of_layout(lambda names: F.col(places[names.index(name)]) if name in names else F.lit(None).cast("string"))
+
     text = raw.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("source_offset"),
-        F.monotonically_increasing_id().alias("source_seq"),
-        *[without_token(F.col(f"`{c}`"), tokens).alias(c) for c in header],
-        F.when(F.col(_SPARE).isNotNull(),
-               F.raise_error(F.lit(f"a row has more fields than the header of {path}")))
+        *CSV_ORDER, *[named(c).alias(f"{_FIELD}{c}") for c in header],
+        F.when(of_layout(lambda names: F.coalesce(*places[len(names):])).isNotNull(),
+               F.raise_error(F.lit(f"a row has more fields than the header of its file in {path}")))
         .alias(_SPARE),
-    )
+    ).select(*CSV_ORDER, *[without_token(F.col(f"`{_FIELD}{c}`"), tokens).alias(f"{_FIELD}{c}") for c in header], _SPARE)
     if infer_rest:
         rest = [c for c in header if c not in types]
-        types.update(infer_text_type(text, rest))
-    out = text.select(
-        *CSV_ORDER,
-        *[_typed(F.col(f"`{c}`"), c, types.get(c, "string")).alias(c) for c in header],
-        _SPARE,
-    )
-    # Keep the spare column in the plan so its check runs, then drop it from the result.
-    return out.filter(F.col(_SPARE).isNull()).drop(_SPARE)
+        types.update(infer_text_type(text.select(*[F.col(f"`{_FIELD}{c}`").alias(c) for c in rest]), rest))
+    # The filter keeps the spare column in the plan, so its check runs.
+    return text.filter(F.col(_SPARE).isNull()).select(
+        *(CSV_ORDER if lineage else []),
+        *[_typed(F.col(f"`{_FIELD}{c}`"), c, types.get(c, "string")).alias(c) for c in header])
