@@ -58,23 +58,20 @@ def duplicate_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def join_per_key(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_per_key(df: DataFrame, figures: DataFrame, keys: Sequence[str], shares: int = 64) -> DataFrame:
     """Rows of ``df`` with the ``figures`` of their key (one row per key); nulls match nulls.
 
-    Rows whose key is null throughout, often the largest group, take their single row of figures
-    by broadcast, so they are not gathered into one task of the join.
+    Rows whose key is null throughout, often the largest group, are dealt into ``shares`` parts, each
+    with its own copy of their single row of figures, so they are not gathered into one task.
     """
-    named = figures.select(*[F.col(k).alias(f"__{k}") for k in keys], *[c for c in figures.columns if c not in keys])
-
-    def absent(prefix: str) -> Column:
-        return reduce(lambda a, b: a & b, [F.col(prefix + k).isNull() for k in keys])
-
-    def match(rows: DataFrame, side: DataFrame) -> DataFrame:
-        return rows.join(side, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
-
-    return (match(df.filter(~absent("")), named.filter(~absent("__")))
-            .unionByName(match(df.filter(absent("")), F.broadcast(named.filter(absent("__")))))
-            .drop(*[f"__{k}" for k in keys]))
+    absent = reduce(lambda a, b: a & b, [F.col(k).isNull() for k in keys])
+    part = F.when(absent, F.pmod(F.xxhash64(*df.columns), F.lit(shares)).cast("int")).otherwise(0)
+    parts = F.explode(F.when(absent, F.sequence(F.lit(0), F.lit(shares - 1))).otherwise(F.array(F.lit(0))))
+    side = figures.select(*[F.col(k).alias(f"__{k}") for k in keys],
+                          *[c for c in figures.columns if c not in keys], parts.alias("__share"))
+    return (df.withColumn("__part", part)
+            .join(side, [F.col("__part") == F.col("__share"), *[F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]])
+            .drop("__part", "__share", *[f"__{k}" for k in keys]))
 
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:

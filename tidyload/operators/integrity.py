@@ -47,12 +47,17 @@ def orphans(child: DataFrame, parent_keys: DataFrame, on: Sequence[str]) -> Data
     )
 
 
-def flag_referenced(child: DataFrame, parent_keys: DataFrame, on: str, flag: str) -> DataFrame:
-    """All child rows with a boolean ``flag``: whether the key is a parent key. Null keys skip the join."""
-    known = parent_keys.select(on).filter(F.col(on).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    named = child.filter(F.col(on).isNotNull()).join(known, on, "left").select(
-        *child.columns, F.coalesce(flag, F.lit(False)).alias(flag))
-    return named.unionByName(child.filter(F.col(on).isNull()).withColumn(flag, F.lit(False)))
+def flag_referenced(child: DataFrame, parent_keys: DataFrame, on: str, flag: str,
+                    spread_by: Sequence[str] = ()) -> DataFrame:
+    """All child rows with a boolean ``flag``: whether the text key ``on`` is a parent key.
+
+    Rows with a null key are dealt over all tasks of the join by a hash of ``spread_by`` (by default
+    of all columns) instead of meeting in one.
+    """
+    known = parent_keys.select(F.col(on).alias("__parent")).filter(F.col("__parent").isNotNull()).distinct()
+    dealt = F.coalesce(on, F.concat(F.lit("null "), F.xxhash64(*(spread_by or child.columns)).cast("string")))
+    return (child.withColumn("__key", dealt).join(known, F.col("__key") == F.col("__parent"), "left")
+            .select(*child.columns, (F.col(on).isNotNull() & F.col("__parent").isNotNull()).alias(flag)))
 
 
 def _rows(table: str, pairs: list[tuple[str, Column]], df: DataFrame) -> DataFrame:

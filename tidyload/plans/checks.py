@@ -102,7 +102,7 @@ def _children(b: Batches) -> DataFrame:
     reviews = b.reviews_unfiltered.select(
         F.lit("reviews").alias("table_name"), "order_id", F.col("review_id").alias("key"),
         F.lit(None).cast("bigint").alias("part"), row_violations(REVIEWS).alias("failed"))
-    return flag_referenced(payments.unionByName(reviews), b.parents, "order_id", "known")
+    return flag_referenced(payments.unionByName(reviews), b.parents, "order_id", "known", ["key", "part"])
 
 
 def load_gate(b: Batches) -> DataFrame:
