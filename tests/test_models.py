@@ -57,9 +57,10 @@ def test_review_model_predicts_in_range(spark):
         F.lit(None).cast("string").alias("review_comment_title"),
         F.when(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"), "atrasou ruim")
         .otherwise("ótimo chegou").alias("review_comment_message"))
-    train = models.review_features(reviews, orders, pays).withColumn("label", F.col("review_score").cast("double"))
+    known = models.review_features(reviews, orders, pays).withColumn("label", F.col("review_score").cast("double"))
+    train, test = known.randomSplit([0.7, 0.3], seed=11)
     model = models.fit_review_score(train)
-    err = model.transform(train).select(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0]
+    err = model.transform(test).select(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0]
     assert err < 1.0
     preds = models.predict_review_score(reviews, orders, pays).collect()
     assert preds and all(1.0 <= r.predicted_score <= 5.0 for r in preds)
