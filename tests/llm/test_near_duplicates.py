@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tidyload.llm.components import connected_components
-from tidyload.llm.near_duplicates import document_classes, near_duplicates, signatures, weighted_elements
+from tidyload.llm.near_duplicates import document_classes, near_duplicates, overlaps, signatures, weighted_elements
 from tidyload.llm.words import hash_words
 
 
@@ -70,6 +70,23 @@ def test_odd_rows_and_scattered_copies(spark, words_of):
     assert near_duplicates(d.limit(0)).count() == 0
 
 
+def test_pairs_within_a_template(spark):
+    # texts made up for the test: all share a template and are 0.77 alike; every two share a little more and are 0.82 alike
+    template = " ".join(f"word{i}" for i in range(400))
+    docs = [(i, " ".join([template, *(f"pair{i // 2}x{k}" for k in range(14)), *(f"own{i}x{k}" for k in range(46))]))
+            for i in range(400)]
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), block=100).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in docs}
+
+
+def test_overlaps():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 60, k)).astype(np.uint32) for k in (0, 5, 30, 40, 50)]
+    left, right = np.array([0, 2, 3]), np.array([1, 4])
+    want = [[len(np.intersect1d(sets[i], sets[j])) for j in right] for i in left]
+    assert overlaps(sets, left, right, columns=7).tolist() == want
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 40)]
     links = [*chain, *[(100, i) for i in range(101, 140)], (7, 7), (200, 150), (150, 160)]

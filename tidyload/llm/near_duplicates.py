@@ -122,7 +122,70 @@ def _verify(threshold: float):
     return run
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, bands: int = 20, rows: int = 5) -> DataFrame:
+def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, columns: int = 4096) -> np.ndarray:
+    """How many values each set at ``left`` shares with each other set at ``right``; a set is an array of distinct values.
+
+    Sets become rows of zeros and ones, ``columns`` values at a time, and are multiplied.
+    """
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = np.bincount(column, minlength=len(values)) > 1
+    keep = common[column]
+    row, column = row[keep], (np.cumsum(common) - 1)[column[keep]]
+    order = np.argsort(column)
+    row, column = row[order], column[order]
+    shared = np.zeros((len(left), len(right)))
+    for at in range(0, int(common.sum()), columns):
+        a, b = np.searchsorted(column, (at, at + columns))
+        ones = np.zeros((len(sets), columns), np.float32)
+        ones[row[a:b], column[a:b] - at] = 1
+        shared += ones[left] @ ones[right].T
+    return shared
+
+
+def _compare(threshold: float):
+    def run(table: pa.Table) -> pa.Table:
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        own, part = table["block"].to_numpy(), table["part"].combine_chunks().dictionary_encode().indices.to_numpy()
+        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        a = b = np.empty(0, np.int64)
+        if (part[left][:, None] != part[right]).any():
+            sets = [np.frombuffer(x, np.uint32) for x in table["elements"].to_pylist()]
+            sizes = np.array([len(s) for s in sets])
+            shared = overlaps(sets, left, right)
+            union = sizes[left][:, None] + sizes[right] - shared
+            a, b = np.nonzero((shared >= threshold * union) & (part[left][:, None] != part[right]))
+            a, b = left[a], right[b]
+        return pa.table({"a": table["node"].take(pa.array(a)), "b": table["node"].take(pa.array(b))})
+    return run
+
+
+def _rest(shared: DataFrame, hubs: DataFrame, found: DataFrame, elements: DataFrame, threshold: float, block: int) -> DataFrame:
+    """Links ``a``, ``b`` between members of a bucket that are no hubs of it and not yet in one component.
+
+    Members are dealt to blocks, and every two blocks are compared in a group of their own. The largest
+    component of a bucket has its own blocks, which are not compared with each other.
+    """
+    kind = shared.schema["node"].dataType.simpleString()
+    loads = elements.select("node", F.greatest(F.lit(1.0), F.length("elements") / 8192).alias("load"))
+    members = (shared.select("key", "node").join(hubs, "key").where("NOT array_contains(hubs, node)")
+               .join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part")))
+    several = members.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("key")
+    members = members.join(several, "key").join(loads, "node").checkpoint()
+    buckets = (members.groupBy("key", "part").agg(F.sum("load").alias("load")).groupBy("key")
+               .agg(F.max_by("part", F.struct("load", "part")).alias("main"), F.max("load").alias("most"), F.sum("load").alias("all"))
+               .select("key", "main", F.ceil(F.col("most") / block).cast("int").alias("large"),
+                       F.greatest(F.lit(1), F.ceil((F.col("all") - F.col("most")) / block)).cast("int").alias("small")))
+    spread = (members.join(buckets, "key")
+              .withColumn("block", F.expr("int(if(part = main, small + pmod(xxhash64(node), large), pmod(xxhash64(node), small)))"))
+              .withColumn("other", F.explode(F.expr("sequence(0, if(part = main, small, small + large) - 1)")))
+              .select("key", "node", "part", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    return (spread.join(elements, "node").groupBy("key", "low", "high")
+            .applyInArrow(_compare(threshold), f"a {kind}, b {kind}"))
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, bands: int = 20, rows: int = 5,
+                    block: int = 512) -> DataFrame:
     """``doc_id``, ``class_id`` and ``kept`` for every document.
 
     Documents are in one class if a chain of links of at least ``threshold`` similarity joins them;
@@ -132,10 +195,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, bands:
     a null text or a null ``doc_id`` is always kept as a class of its own. Repeated rows of one
     ``doc_id`` get the same answer.
 
-    In every band, texts are compared with up to four members of their bucket: the one that shares
+    In every band, texts are first compared with up to four members of their bucket: the one that shares
     most buckets with others (the original of scattered copies), the one with most exact copies, the
-    smallest, and one by chance. Each text has a bucket per band, so it meets many members of its
-    group, while the work stays linear in the size of a group.
+    smallest, and one by chance. That joins most groups at a cost linear in their size. Members of a
+    bucket that are not in one class by then are all compared with each other, in blocks of about
+    ``block`` texts spread over tasks, so every two texts that share a bucket are compared or in one class.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     shared_dir(docs.sparkSession)
@@ -154,7 +218,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, bands:
     hubs = weighted.groupBy("key").agg(
         F.array_distinct(F.array(F.max_by("node", F.struct("weight", "copies", "node")),
                                  F.max_by("node", F.struct("copies", "weight", "node")),
-                                 F.min("node"), F.min_by("node", F.xxhash64("node", "key")))).alias("hubs"))
+                                 F.min("node"), F.min_by("node", F.xxhash64("node", "key")))).alias("hubs")).checkpoint()
     candidates = (shared.join(hubs, "key").select("node", F.explode("hubs").alias("hub")).where("node <> hub")
                   .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct().checkpoint())
 
@@ -162,7 +226,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, bands:
                 .mapInArrow(_elements(n), f"node {kind}, elements binary").checkpoint())
     pairs = (candidates.join(elements.withColumnRenamed("node", "a"), "a")
              .join(elements.select(F.col("node").alias("b"), F.col("elements").alias("others")), "b"))
-    found = connected_components(pairs.mapInArrow(_verify(threshold), f"a {kind}, b {kind}"))
+    found = connected_components(pairs.mapInArrow(_verify(threshold), f"a {kind}, b {kind}")).checkpoint()
+    rest = _rest(shared, hubs, found, elements, threshold, block)
+    found = connected_components(found.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(rest))
 
     members = (classes.join(found, "node", "left")
                .select("content", F.coalesce("component", "node").alias("class_id")))
