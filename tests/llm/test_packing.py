@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from tidyload.llm.packing import Encoder, Piece, default_tokenizer, pack, pack_documents, packed_sequences
+from tidyload.llm.packing import WINDOWS, Encoder, Piece, default_tokenizer, pack, pack_documents, packed_sequences
 
 
 def check(rows, texts):
@@ -63,6 +63,14 @@ def test_packing_keeps_every_token():
     assert seen == total and not waiting
 
 
+def test_each_tier_fills_its_own_windows():
+    for length, window in ((300, 512), (700, 1024), (1500, 2048), (3000, 4096)):
+        done, waiting = pack([Piece(length, i, 0) for i in range(1000)], WINDOWS, last=False)
+        assert {w for w, _ in done} <= {w for w in WINDOWS if w <= window}
+        assert sum(w == window for w, _ in done) > len(done) / 2
+        assert sum(p.length for p in waiting) < window
+
+
 def test_encoder_forgets_within_its_bound():
     encoder = Encoder(default_tokenizer(), most=2)
     first = encoder.encode("some words to keep")

@@ -93,7 +93,8 @@ class Piece(NamedTuple):
 def pack(pieces: list[Piece], windows: tuple[int, ...], last: bool) -> tuple[list[tuple[int, list[Piece]]], list[Piece]]:
     """Sequences as (window, pieces), and the pieces left for the next call (none if ``last``).
 
-    Every sequence fills its window, save one at the very end.
+    A document that fills no gap in a longer window goes to a window of its own tier. Every sequence
+    fills its window, save one at the very end.
     """
     tiers: list[list[Piece]] = [[] for _ in windows]
     done: list[tuple[int, list[Piece]]] = []
@@ -103,28 +104,28 @@ def pack(pieces: list[Piece], windows: tuple[int, ...], last: bool) -> tuple[lis
             done.append((windows[-1], [full]))
         if piece.length:
             insort(tiers[bisect_right(windows, piece.length - 1)], piece)
-    while tiers[-1]:  # the longest first, then what fits best from its own tier down
-        row = [tiers[-1].pop()]
-        gap = windows[-1] - row[0].length
-        for tier in reversed(tiers):
-            while gap and (at := bisect_right(tier, (gap + 1,))):
-                row.append(tier.pop(at - 1))
-                gap -= row[-1].length
-        if gap and (donor := next((t for t in tiers if t), None)):
-            filler, rest = donor.pop().cut(gap)
-            insort(tiers[bisect_right(windows, rest.length - 1)], rest)
-            row.append(filler)
-            gap = 0
-        if gap:
-            pieces = row
-            break
-        done.append((windows[-1], row))
-    else:
-        pieces = []
-    pieces = [p for tier in reversed(tiers) for p in tier] + pieces
-    if not last and sum(p.length for p in pieces) < windows[-1]:
-        return done, pieces
-    for window in reversed(windows):  # shorter documents fill windows of their own size, cut at the seams
+    left: list[Piece] = []
+    for own, window in reversed([*zip(tiers, windows)]):
+        while own:  # the longest first, then what fits best from its own tier down
+            row = [own.pop()]
+            gap = window - row[0].length
+            for tier in reversed(tiers):
+                while gap and (at := bisect_right(tier, (gap + 1,))):
+                    row.append(tier.pop(at - 1))
+                    gap -= row[-1].length
+            if gap and (donor := next((t for t in tiers if t), None)):
+                filler, rest = donor.pop().cut(gap)
+                insort(tiers[bisect_right(windows, rest.length - 1)], rest)
+                row.append(filler)
+                gap = 0
+            if gap:  # nothing else is left in any tier
+                left = row
+            else:
+                done.append((window, row))
+    if not last:
+        return done, left
+    pieces = left
+    for window in reversed(windows):  # the very last tokens fill ever shorter windows, cut at the seams
         while sum(p.length for p in pieces) >= window:
             row, gap = [], window
             while gap:
@@ -135,10 +136,9 @@ def pack(pieces: list[Piece], windows: tuple[int, ...], last: bool) -> tuple[lis
                 row.append(piece)
                 gap -= piece.length
             done.append((window, row))
-    if last and pieces:
+    if pieces:
         done.append((windows[0], pieces))
-        pieces = []
-    return done, pieces
+    return done, []
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, windows: tuple[int, ...] = WINDOWS,
