@@ -17,6 +17,8 @@ KINDS = ("assign", "access", "hex", "entropy")
 #: Candidates that are no secrets: UUIDs, words or numbers joined by signs, examples and alphabets.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*$",
            r"(?i)example|sample|placeholder|0123456789|abcdefgh")
+#: Candidates of one alphabet, and the entropy that about 99 of 100 random strings of 20 of its characters reach.
+ALPHABETS = ((r"^[A-Z0-9]+=*$", 3.3), (r"^[a-z0-9]+$", 3.4), (r"^[A-Za-z0-9]+=*$", 3.6))
 _SPANS = "array<struct<start: bigint, kind: int, stop: bigint>>"
 
 
@@ -61,16 +63,17 @@ def entropy(text: str, window: int) -> str:
 
 
 def secret_spans(window: int = 20, hex_bits: float = 3.0, other_bits: float = 3.8,
-                 allowed: tuple[str, ...] = ALLOWED) -> Column:
+                 allowed: tuple[str, ...] = ALLOWED, alphabets: tuple[tuple[str, float], ...] = ALPHABETS) -> Column:
     """Spans of secrets in column ``text``, by start and kind (a position in KINDS); none for a null text.
 
     Kinds are values assigned to a telling name (6 characters or more), access keys, long lower-case hex
     strings, and other candidates in which ``window`` characters in a row reach ``hex_bits`` (hex digits
-    only) or ``other_bits`` of entropy each. Candidates that match an ``allowed`` pattern or overlap one
+    only), the bits of the first of ``alphabets`` that matches, or else ``other_bits`` of entropy each. Candidates that match an ``allowed`` pattern or overlap one
     of the other kinds are left out.
     """
     no = " AND ".join(f"NOT x.`1` RLIKE {_literal(p)}" for p in allowed) or "true"
-    bits = f"if(x.`1` RLIKE '^[0-9a-fA-F]+$', {hex_bits}D, {other_bits}D)"
+    limits = " ".join(f"WHEN x.`1` RLIKE {_literal(p)} THEN {b}D" for p, b in ((r"^[0-9a-fA-F]+$", hex_bits), *alphabets))
+    bits = f"CASE {limits} ELSE {other_bits}D END"
     base = [_spans(0, ASSIGN, f"length(regexp_extract(x.`1`, {_literal(ASSIGN)}, 2)) >= 6"), _spans(1, ACCESS), _spans(2, HEX)]
     random = _spans(3, CANDIDATE, f"{no} AND {entropy('x.`1`', window)} >= {bits}")
     return F.expr(f"""aggregate(array(concat({', '.join(base)})), CAST(array() AS {_SPANS}), (t, b) ->
