@@ -7,6 +7,7 @@ Every stage takes (spark, docs, folder) and returns a DataFrame; all but the las
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyload.llm.decontaminate import remove_passages
 from tidyload.llm.near_duplicates import near_duplicates
@@ -22,9 +23,20 @@ def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id. Null texts and ids stay."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, the one with the smallest id. Null texts and ids stay.
+
+    Of rows with the same id and text, one stays.
+    """
+    found = near_duplicates(docs)
+    copies = found.where("NOT kept").select("doc_id").distinct()
+    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = (found.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+                .where("n > 1").select("doc_id").checkpoint())
+    if repeated.isEmpty():
+        return left
+    texts = left.where("text IS NOT NULL")
+    return (left.where("text IS NULL").unionByName(texts.join(repeated, "doc_id", "left_anti"))
+            .unionByName(texts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
