@@ -49,11 +49,11 @@ def sample_rows():
     return rows + [(None, "en"), ("", "de"), (" \t\n.", "fr"), ("word " * 30_000, "es"), ("rare phrase", "it")]
 
 
-@pytest.mark.parametrize("bits", (6, 25))
-def test_counts(spark, bits):
+@pytest.mark.parametrize("bits, list_size", [(6, 1 << 21), (25, 100)])
+def test_counts(spark, bits, list_size):
     rows = sample_rows()
     docs = spark.createDataFrame([(t, i, "x", i) for t, i in rows], "text string, lang string, doc string, seed string").repartition(4)
-    found = {(r.lang, r.phrase, r.size): r["count"] for r in frequent_phrases(docs, 20, 4, bits).collect()}
+    found = {(r.lang, r.phrase, r.size): r["count"] for r in frequent_phrases(docs, 20, 4, bits, list_size).collect()}
     assert found == {(lang, " ".join(p), len(p)): n for lang, c in counted(rows, 4).items() for p, n in c.items() if n >= 20}
 
 
