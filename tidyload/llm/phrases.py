@@ -250,9 +250,11 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     score = F.expr("(1000 * CAST(a AS DECIMAL(16, 0)) * CAST(n AS DECIMAL(16, 0))) div (CAST(l AS DECIMAL(16, 0)) * CAST(r AS DECIMAL(16, 0)))")
     best = (cuts.withColumn("score", score).groupBy("lang", "phrase", "a", "n")
             .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return (best.withColumn("rank", rank).where(F.col("rank") <= top)
-            .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
+    best = best.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    for within in (["lang", "share"], ["lang"]):  # most phrases of a large language go before it meets in one task
+        rank = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        best = best.withColumn("rank", rank).where(F.col("rank") <= top)
+    return best.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
