@@ -72,6 +72,17 @@ def test_each_tier_fills_its_own_windows():
 
 
 def test_encoder_forgets_within_its_bound():
-    encoder = Encoder(default_tokenizer(), most=2)
+    encoder = Encoder(Tokenizer.from_file(default_tokenizer()), most=2)
     first = encoder.encode("some words to keep")
     assert encoder.encode("some words to keep") == first
+
+
+def test_other_tokenizer_keeps_its_own_rules(spark):
+    """One that tells upper from lower case and counts white space."""
+    path = default_tokenizer().replace("word_bpe_49k", "byte_bpe_50k")
+    texts = {1: "Upper and  lower CASE\n\n words", 2: None, 3: " Don't"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(path)
+    for r in pack_documents(docs, path, end_id=50256, windows=(64,)).collect():
+        ids = [*tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 50256]
+        assert (r.doc_tokens, r.ids_crc32) == (len(ids), zlib.crc32(np.array(ids[r.start:r.start + r.length], "<u4").tobytes()))

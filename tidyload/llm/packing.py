@@ -8,6 +8,7 @@ time, so nothing is shuffled.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import unicodedata
@@ -29,18 +30,27 @@ _WORD = 4  # bytes of an id
 _SCHEMA = ("start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
            "window bigint, step_group bigint")
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+#: How a tokenizer must prepare text so that each word can be encoded by itself.
+_NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+_SPLITTER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
 
 
 class Encoder(dict):
     """Little-endian 32-bit ids of a stretch of text without white space, kept for the next time.
 
     Letters and one closing sign, by far the most usual case, go straight to the merge rules; all
-    else goes through the whole tokenizer.
+    else goes through the whole tokenizer. So does every text if the tokenizer prepares text in another way.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, tokenizer: Tokenizer, most: int = 1_000_000):
         super().__init__()
-        self._tokenizer, self._most = Tokenizer.from_file(path), most
+        self._tokenizer, self._most = tokenizer, most
+        self._by_word = (_settings(tokenizer.normalizer), _settings(tokenizer.pre_tokenizer), tokenizer.post_processor) \
+            == (_NORMALIZER, _SPLITTER, None)
         self._parts: dict[str, bytes] = {}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
@@ -48,7 +58,9 @@ class Encoder(dict):
         self._letters = {**{b: chr(b) for b in printable}, **{b: chr(256 + i) for i, b in enumerate(others)}}
 
     def encode(self, text: str) -> bytes:
-        """Ids of a whole text: white space never joins two stretches, so each is encoded by itself."""
+        """Ids of a whole text. Where white space never joins two stretches, each is encoded by itself."""
+        if not self._by_word:
+            return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) > self._most:
             self.clear()
             self._parts.clear()
@@ -72,9 +84,13 @@ class Encoder(dict):
 
 
 @lru_cache(1)
-def _encoder(path: str) -> Encoder:
-    """One for all tasks of a Python worker, so words learned by one task serve the next."""
-    return Encoder(path)
+def _tokenizer(path: str) -> Tokenizer:
+    """One for all tasks of a Python worker. The words that a task has learned go with the task."""
+    return Tokenizer.from_file(path)
+
+
+def _settings(part: object) -> dict | None:
+    return None if part is None else json.loads(part.__getstate__())
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -150,10 +166,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window
     ``step_group``. ``end_id`` closes every document; a null or empty text is that id alone.
     Repeated rows are packed each for itself. Only the last sequence of a task can stay short of its
     window. ``buffer_tokens`` bounds what a task holds besides its longest document, and ``group``
-    sequences of one window make a step group. ``tokenizer_path`` must be readable on every executor.
+    sequences of one window make a step group. ``tokenizer_path`` must be readable on every executor; any
+    file of the tokenizers library will do.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer_path), _packed([end_id])
+        encoder, end = Encoder(_tokenizer(tokenizer_path)), _packed([end_id])
         base = TaskContext.get().partitionId() << 33
         ids: dict[int, tuple[object, bytes]] = {}
         waiting: list[Piece] = []
