@@ -6,7 +6,7 @@ import pytest
 
 import oracle
 from tidyload import jobs
-from tidyload.plans import audits, checks, clean, reports
+from tidyload.plans import audits, checks, clean, customers, reports, snapshots
 
 CASES = {
     "clean_orders": (jobs.clean_orders, clean.CLEAN_ORDERS_SQL),
@@ -60,6 +60,10 @@ CASES = {
     "load_gate": (jobs.load_gate, checks.LOAD_GATE_SQL),
     "stage_row_counts": (jobs.stage_row_counts, checks.STAGE_ROW_COUNTS_SQL),
     "store_row_counts": (jobs.store_row_counts, checks.STORE_ROW_COUNTS_SQL),
+    "build_order_mart": (jobs.build_order_mart, customers.ORDER_MART_SQL),
+    "customer_rfm_scores": (jobs.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
+    "order_backlog_by_month": (jobs.order_backlog_by_month, snapshots.ORDER_BACKLOG_SQL),
+    "publish_order_changes": (jobs.publish_order_changes, snapshots.ORDER_CHANGES_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]

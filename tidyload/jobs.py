@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyload.plans.checks import Batches
-from tidyload.plans import approx, audits, catalog, checks, clean, history, models, reports
+from tidyload.plans import approx, audits, catalog, checks, clean, customers, history, load, models, reports, snapshots
 from tidyload.session import new_run_dir
 from tidyload.sources import export
 from tidyload.sources.feeds import Tables
+from tidyload.sources.tables import Warehouse
 
 
 def _parents(t: Tables) -> DataFrame:
@@ -350,6 +351,33 @@ def export_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
     return export.export_counts(spark, out)
 
 
+# Orders, customers and changes ----------------------------------------------------------
+
+def build_order_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per current order, stored as a table."""
+    t, b = Tables(spark, folder), _batches(spark, folder)
+    orders = load.merged_orders(clean.stored_orders(t.order_store, t.order_feed), t.order_updates)
+    return customers.build_order_mart(orders, b.payments, b.reviews, Warehouse(spark, new_run_dir(spark, "mart")))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores from 1 to 5 of how recently, how often and for how much each customer bought."""
+    b = _batches(spark, folder)
+    return customers.customer_rfm_scores(b.stored_orders, b.payments)
+
+
+def order_backlog_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Open and overdue orders at each month's end, as known then."""
+    t = Tables(spark, folder)
+    return snapshots.order_backlog_by_month(t.order_feed, t.order_updates, t.order_store)
+
+
+def publish_order_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that the order updates change in stored orders."""
+    t = Tables(spark, folder)
+    return snapshots.order_changes(clean.stored_orders(t.order_store, t.order_feed), t.order_updates)
+
+
 # Predictions ---------------------------------------------------------------------------
 
 def predict_late_delivery(spark: SparkSession, folder: str) -> DataFrame:

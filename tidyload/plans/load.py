@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -232,28 +233,61 @@ def upsert_new_orders_only(order_feed: DataFrame, warehouse: Warehouse) -> DataF
     return result.batch
 
 
-def merge_order_updates(order_updates: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Upsert the latest update per order id into the stored orders table.
-
-    Per order id the last update in file order wins. A matched order takes
-    each non-null value of the update; an unmatched id is inserted; orders
-    without updates are unchanged. The merged table is written as a
-    new version that then takes the stored one's place, so a stop leaves either of them whole; the merged rows
-    (with ``last_update_file``) are returned. Re-applying the same updates
-    gives the same table.
+def latest_updates(order_updates: DataFrame) -> DataFrame:
+    """The last update of each order in file order, with the file it came in as ``last_update_file``."""
+    known = clean.clean_order_updates(order_updates).filter(F.col("order_id").isNotNull())
+    return (last_per_key(known, ["order_id"], ["source_file", "source_row"])
+            .select(*ORDER_COLUMNS, F.col("source_file").alias("last_update_file")))
+
+
+def merged_orders(stored: DataFrame, order_updates: DataFrame) -> DataFrame:
+    """Stored orders with the latest update of each applied, and ``last_update_file``.
+
+    A matched order takes each non-null value of its update; an unmatched id is inserted; orders without
+    updates are unchanged.
     """
-    updates = last_per_key(clean.clean_order_updates(order_updates).filter(F.col("order_id").isNotNull()),
-                           ["order_id"], ["source_file", "source_row"])
-    u = updates.select("order_id", *[F.col(c).alias(f"u_{c}") for c in ORDER_COLUMNS[1:]],
-                       F.col("source_file").alias("last_update_file"), F.lit(True).alias("u_present"))
-    stored = warehouse.read("orders", ORDERS).withColumn("s_present", F.lit(True))
+    u = latest_updates(order_updates)
+    u = u.select("order_id", *[F.col(c).alias(f"u_{c}") for c in ORDER_COLUMNS[1:]], "last_update_file")
+    stored = stored.withColumn("s_present", F.lit(True))
     j = stored.join(u, stored["order_id"] == u["order_id"], "full_outer")
-    merged = j.select(
+    return j.select(
         F.coalesce(stored["order_id"], u["order_id"]).alias("order_id"),
         *[F.when(F.col("s_present").isNull(), F.col(f"u_{c}"))
           .otherwise(F.coalesce(F.col(f"u_{c}"), stored[c])).alias(c) for c in ORDER_COLUMNS[1:]],
         "last_update_file",
     )
-    staged = stage(merged)
+
+
+def merge_order_updates(order_updates: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Upsert the latest update per order id into the stored orders table (see :func:`merged_orders`).
+
+    The merged table is written as a new version that then takes the stored one's place, so a stop leaves
+    either of them whole; the merged rows (with ``last_update_file``) are returned. Re-applying the same
+    updates gives the same table.
+    """
+    staged = stage(merged_orders(warehouse.read("orders", ORDERS), order_updates))
+    warehouse.replace("orders", conform(staged, ORDERS))
+    return staged
+
+
+def repair_stale_orders(order_feed: DataFrame, order_updates: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Bring stored orders up to their latest known state, using every snapshot that has landed.
+
+    The stored row is the oldest snapshot of an order; those of both feeds follow in landing order, updates
+    last on a tie. Each column takes its latest value that is not null. The repaired orders replace the
+    stored ones and are returned with ``repaired``, true where a value changed. A second run changes nothing.
+    """
+    landing = ["landed_at", "source_file", "source_row"]
+    stored = warehouse.read("orders", ORDERS).filter(F.col("order_id").isNotNull())
+    feeds = [clean.typed_orders(df).filter(F.col("order_id").isNotNull())
+             .select(*ORDER_COLUMNS, F.struct(*landing, F.lit(i).alias("feed")).alias("at"))
+             for i, df in enumerate((order_feed, order_updates))]
+    landed = feeds[0].unionByName(feeds[1]).groupBy("order_id").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("at"))).alias(f"n_{c}") for c in ORDER_COLUMNS[1:]])
+    j = stored.join(landed, stored["order_id"] == landed["order_id"], "full_outer")
+    latest = {c: F.coalesce(F.col(f"n_{c}"), stored[c]) for c in ORDER_COLUMNS[1:]}
+    changed = reduce(lambda a, b: a | b, [~value.eqNullSafe(stored[c]) for c, value in latest.items()])
+    staged = stage(j.select(F.coalesce(stored["order_id"], landed["order_id"]).alias("order_id"),
+                            *[value.alias(c) for c, value in latest.items()], changed.alias("repaired")))
     warehouse.replace("orders", conform(staged, ORDERS))
     return staged

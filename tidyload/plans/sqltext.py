@@ -99,3 +99,15 @@ PAYMENTS_CTES = [TYPED_ORDERS, CLEAN_ORDERS, PARENT_IDS, TYPED_PAYMENTS, DEDUP_P
 REVIEWS_CTES = [TYPED_ORDERS, CLEAN_ORDERS, PARENT_IDS, TYPED_REVIEWS, DEDUP_REVIEWS, CLEAN_REVIEWS]
 ALL_CTES = [TYPED_ORDERS, CLEAN_ORDERS, STORED_ORDERS, PARENT_IDS, TYPED_PAYMENTS, DEDUP_PAYMENTS,
             CLEAN_PAYMENTS, TYPED_REVIEWS, DEDUP_REVIEWS, CLEAN_REVIEWS]
+
+# The stored orders with the latest update of each applied.
+MERGED_CTES = ORDERS_CTES + [
+    typed_orders_cte("typed_updates", "order_updates"),
+    """latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+       ORDER BY source_file DESC, source_row DESC) AS rn FROM (SELECT DISTINCT * FROM typed_updates)
+       WHERE order_id IS NOT NULL) WHERE rn = 1)""",
+    "stored AS (SELECT *, true AS present FROM stored_orders)",
+    "merged_orders AS (SELECT coalesce(s.order_id, u.order_id) AS order_id, " + ", ".join(
+        f"CASE WHEN s.present IS NULL THEN u.{c} ELSE coalesce(u.{c}, s.{c}) END AS {c}" for c in ORDER_COLS[1:])
+    + ", u.source_file AS last_update_file FROM stored s FULL OUTER JOIN latest u ON s.order_id = u.order_id)",
+]
