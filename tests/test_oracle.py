@@ -7,6 +7,7 @@ import pytest
 import oracle
 from tidyload import jobs
 from tidyload.plans import audits, checks, clean, customers, reports, snapshots
+from tidyload.sources import archive
 
 CASES = {
     "clean_orders": (jobs.clean_orders, clean.CLEAN_ORDERS_SQL),
@@ -63,6 +64,7 @@ CASES = {
     "build_order_mart": (jobs.build_order_mart, customers.ORDER_MART_SQL),
     "customer_rfm_scores": (jobs.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
     "order_backlog_by_month": (jobs.order_backlog_by_month, snapshots.ORDER_BACKLOG_SQL),
+    "compact_landed_files": (jobs.compact_landed_files, archive.COMPACT_LANDED_FILES_SQL),
     "publish_order_changes": (jobs.publish_order_changes, snapshots.ORDER_CHANGES_SQL),
 }
 

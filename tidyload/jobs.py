@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyload.plans.checks import Batches
 from tidyload.plans import approx, audits, catalog, checks, clean, customers, history, load, models, reports, snapshots
 from tidyload.session import new_run_dir
-from tidyload.sources import export
+from tidyload.sources import archive, export
 from tidyload.sources.feeds import Tables
 from tidyload.sources.tables import Warehouse
 
@@ -351,6 +351,11 @@ def export_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
     return export.export_counts(spark, out)
 
 
+def compact_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the landed files of all feeds as an archive of fewer files; what it keeps per month."""
+    return archive.compact_landed_files(_feeds(Tables(spark, folder)), Warehouse(spark, new_run_dir(spark, "archive")))
+
+
 # Orders, customers and changes ----------------------------------------------------------
 
 def build_order_mart(spark: SparkSession, folder: str) -> DataFrame:

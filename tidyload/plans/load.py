@@ -162,16 +162,21 @@ def _required(spec, alias=None):
     return [F.col(c).isNull() for c in spec.required]
 
 
-def order_outcomes(order_feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Cleaned orders with ``outcome``: ``loaded`` for valid new ones, else the reason to set them aside."""
-    rows = flag_referenced(clean.clean_orders(order_feed), stored, "order_id", "__stored")
+def judge_orders(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """Typed orders with ``outcome``: ``loaded`` for valid new ones, else the reason to set them aside."""
+    rows = flag_referenced(orders, stored, "order_id", "__stored")
     outcome = _first_outcome([
         ("missing_required", _any(_required(ORDERS))),
         ("too_long", _any([F.char_length("order_id") > 50, F.char_length("customer_id") > 50,
                            F.char_length("order_status") > 20])),
         ("already_stored", F.col("__stored")),
     ])
-    return rows.withColumn("outcome", outcome).select(*ORDER_COLUMNS, "outcome")
+    return rows.withColumn("outcome", outcome).drop("__stored")
+
+
+def order_outcomes(order_feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Cleaned orders, judged."""
+    return judge_orders(clean.clean_orders(order_feed), stored).select(*ORDER_COLUMNS, "outcome")
 
 
 def load_orders_with_quarantine(order_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -180,9 +185,9 @@ def load_orders_with_quarantine(order_feed: DataFrame, warehouse: Warehouse) ->
                         warehouse, "orders", "orders_quarantine")
 
 
-def payment_outcomes(payment_feed: DataFrame, parent_ids: DataFrame) -> DataFrame:
-    """Deduplicated payments with ``outcome``: ``loaded`` for valid ones of known orders, else the reason."""
-    rows = flag_referenced(clean.dedup_payments(payment_feed), parent_ids, "order_id", "__known")
+def judge_payments(payments: DataFrame, parent_ids: DataFrame) -> DataFrame:
+    """Typed payments with ``outcome``: ``loaded`` for valid ones of known orders, else the reason."""
+    rows = flag_referenced(payments, parent_ids, "order_id", "__known")
     bounds = [bound_violation(F.col(c), PAYMENTS.column(c))
               for c in ("payment_type", "payment_sequential", "payment_installments", "payment_value")]
     outcome = _first_outcome([
@@ -190,7 +195,12 @@ def payment_outcomes(payment_feed: DataFrame, parent_ids: DataFrame) -> DataFram
         ("orphan", ~F.col("__known")),
         ("out_of_bounds", _any(bounds)),
     ])
-    return rows.withColumn("outcome", outcome).select(*PAYMENT_COLUMNS, "outcome")
+    return rows.withColumn("outcome", outcome).drop("__known")
+
+
+def payment_outcomes(payment_feed: DataFrame, parent_ids: DataFrame) -> DataFrame:
+    """Deduplicated payments, judged."""
+    return judge_payments(clean.dedup_payments(payment_feed), parent_ids).select(*PAYMENT_COLUMNS, "outcome")
 
 
 def load_payments_with_quarantine(payment_feed: DataFrame, parent_ids: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -199,9 +209,9 @@ def load_payments_with_quarantine(payment_feed: DataFrame, parent_ids: DataFrame
                         "payments", "payments_quarantine")
 
 
-def review_outcomes(review_feed: DataFrame, parent_ids: DataFrame) -> DataFrame:
-    """Deduplicated reviews with ``outcome``: ``loaded`` for valid ones of known orders, else the reason."""
-    rows = flag_referenced(clean.dedup_reviews(review_feed), parent_ids, "order_id", "__known")
+def judge_reviews(reviews: DataFrame, parent_ids: DataFrame) -> DataFrame:
+    """Typed reviews with ``outcome``: ``loaded`` for valid ones of known orders, else the reason."""
+    rows = flag_referenced(reviews, parent_ids, "order_id", "__known")
     bounds = [bound_violation(F.col(c), REVIEWS.column(c))
               for c in ("review_id", "order_id", "review_comment_title", "review_comment_message", "review_score")]
     outcome = _first_outcome([
@@ -209,7 +219,12 @@ def review_outcomes(review_feed: DataFrame, parent_ids: DataFrame) -> DataFrame:
         ("orphan", ~F.col("__known")),
         ("out_of_bounds", _any(bounds)),
     ])
-    return rows.withColumn("outcome", outcome).select(*REVIEW_COLUMNS, "outcome")
+    return rows.withColumn("outcome", outcome).drop("__known")
+
+
+def review_outcomes(review_feed: DataFrame, parent_ids: DataFrame) -> DataFrame:
+    """Deduplicated reviews, judged."""
+    return judge_reviews(clean.dedup_reviews(review_feed), parent_ids).select(*REVIEW_COLUMNS, "outcome")
 
 
 def load_reviews_with_quarantine(review_feed: DataFrame, parent_ids: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -114,16 +114,22 @@ class Warehouse:
         df.write.mode(mode).parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Write a new version of a table beside the stored one, then make it the current one.
+        """Write a new version of one table and make it the current one (see :meth:`replace_all`)."""
+        self.replace_all({name: df})
 
-        Until the single record of the switch is written, the old version is read, so a stop at any
-        point leaves a whole table. Old versions stay on disk.
+    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+        """Write new versions of several tables beside the stored ones, then make all of them current at once.
+
+        Until the single record of the switch is written, the old versions are read, so a stop at any
+        point leaves whole tables that belong together. Old versions stay on disk.
         """
-        folder = f"{name}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(f"{self.root}/{folder}")
-        self.write(_VERSIONS, self.spark.createDataFrame([(name, folder, time.time_ns())], "name string, folder string, at bigint")
+        folders = {name: f"{name}-{uuid.uuid4().hex[:12]}" for name in tables}
+        for name, df in tables.items():
+            df.write.parquet(f"{self.root}/{folders[name]}")
+        at = time.time_ns()
+        self.write(_VERSIONS, self.spark.createDataFrame([(*x, at) for x in folders.items()], "name string, folder string, at bigint")
                    .coalesce(1))
-        self._current[name] = folder
+        self._current.update(folders)
 
 
 def read_table(spark: SparkSession, target: str, columns: list[str] | None = None,
