@@ -5,10 +5,10 @@ and review files (file sources over folders where each landed file appears
 once). Every micro-batch is handled by ``foreachBatch``:
 
 1. orders: typed as in the batch load; per order id only the first row in
-   landing order ``(landed_at, source_file, source_row)`` counts. That rule
-   runs as a keyed streaming aggregate: the state store keeps one row per id
-   already seen, so each micro-batch costs work in proportion to its own
-   rows, not to the history. A first row whose id is already stored,
+   landing order ``(landed_at, source_file, source_row)`` counts. The state
+   store keeps the ids already seen and nothing else of their rows, so each
+   micro-batch costs work in proportion to its own rows, not to the history.
+   A first row whose id is already stored,
    or that fails the not-null or bound rules, goes to quarantine with its
    reason; the rest is appended. Null-id rows always go to quarantine.
 2. children (payments, reviews): typed and deduplicated the same way (state
@@ -44,6 +44,7 @@ from tidyload.datasets import (
     REVIEW_COLUMNS,
     REVIEWS,
 )
+from tidyload.operators.dedup import first_per_key
 from tidyload.operators.integrity import bound_violation
 from tidyload.plans import clean
 from tidyload.sources.tables import Warehouse
@@ -79,19 +80,20 @@ def _written(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def first_seen_per_key(stream: DataFrame, key: str) -> DataFrame:
-    """Streaming: per non-null key, only its first row in landing order across all micro-batches.
+def with_new_keys(stream: DataFrame, key: str) -> DataFrame:
+    """Streaming: all rows, and one more for each key that no earlier micro-batch had, marked ``__new``.
 
-    Every row carries the start time of its micro-batch. A key is new as long as all of its rows
-    share one such time; once a later micro-batch adds a row, the times differ and nothing is
-    returned. A replayed micro-batch keeps its time, so it gives the same rows again. Rows with a
-    null key pass through unchanged (they are never deduplicated).
+    The state holds the keys alone, however long the rows are. Rows with a null key are never deduplicated.
     """
-    firsts = (stream.filter(F.col(key).isNotNull()).withColumn("__now", F.current_timestamp()).groupBy(key)
-              .agg(F.min_by(F.struct(*stream.columns), F.struct(*LANDING_ORDER)).alias("first"),
-                   F.min("__now").alias("since"), F.max("__now").alias("until"))
-              .filter("since = until").select("first.*"))
-    return firsts.unionByName(stream.filter(F.col(key).isNull()))
+    new = stream.select(key).filter(F.col(key).isNotNull()).dropDuplicates([key]).withColumn("__new", F.lit(True))
+    return stream.withColumn("__new", F.lit(False)).unionByName(new, allowMissingColumns=True)
+
+
+def first_rows(batch: DataFrame, key: str) -> DataFrame:
+    """Of one micro-batch of :func:`with_new_keys`, the first row in landing order of each new key, and all with a null key."""
+    rows, new = batch.filter(~F.col("__new")), batch.filter("__new").select(key)
+    firsts = first_per_key(rows.join(new, key, "left_semi"), [key], LANDING_ORDER)
+    return firsts.unionByName(rows.filter(F.col(key).isNull())).drop("__new")
 
 
 def _rule(rules):
@@ -206,12 +208,14 @@ class StoreIngest:
         _write(counts, self.wh, "status_counts", batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        landed = batch.persist()
+        batch = first_rows(landed, "__key").persist()
         self.orders(batch.filter(F.col("feed") == "orders").select(*self.columns["orders"]), batch_id)
         self.status_counts(batch_id)
         for feed in self.children:
             self.child(feed, batch.filter(F.col("feed") == feed.name).select(*self.columns[feed.name]), batch_id)
         batch.unpersist()
+        landed.unpersist()
 
 
 FEED_OF = {"orders": "order_feed", "payments": "payment_feed", "reviews": "review_feed"}
@@ -237,7 +241,7 @@ def ingest_stream(spark: SparkSession, landing: dict[str, str], warehouse: Wareh
                            F.to_json(F.struct(F.lit(key).alias("feed"), *[F.col(k) for k in keys])))
         s = t.withColumn("feed", F.lit(key)).withColumn("__key", state_key)
         streams = s if streams is None else streams.unionByName(s, allowMissingColumns=True)
-    streams = first_seen_per_key(streams, "__key")
+    streams = with_new_keys(streams, "__key")
     handler = StoreIngest(warehouse, list(children), columns)
     q = (streams.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
