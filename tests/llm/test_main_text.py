@@ -4,8 +4,9 @@ import html
 import itertools
 import random
 import re
+import time
 
-from tidyload.llm.main_text import Block, costs, extract_main_text, label, main_text, page_texts
+from tidyload.llm.main_text import Block, blocks, costs, extract_main_text, label, main_text, page_texts
 
 
 def test_query_returns_whole_articles(spark, data_dir):
@@ -38,6 +39,37 @@ def test_odd_pages(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+LINE = "A sentence of an article that goes on for some time, as sentences in articles do, with commas and all. "
+
+
+def test_neighbours_decide_about_short_blocks():
+    """Made-up pages on which the cut and the blocks' own costs disagree."""
+    history = f"<div class='social-history'><h2>The towns</h2><p>{LINE * 3}</p><p>It did not last.</p><p>{LINE * 3}</p></div>"
+    page = f"<main><p>{LINE}</p>{history}<div class='social-links'><p>Share it</p></div></main>"
+    assert main_text(page) == "\n\n".join([LINE.strip(), "The towns", (LINE * 3).strip(), "It did not last.", (LINE * 3).strip()])
+    plain = f"<div><p>{LINE * 3}</p><p><a href=x>See the full table here</a></p><p>{LINE * 3}</p></div>"
+    menu = "<div>" + "".join(f"<li><a href=x>Page {i}</a></li>" for i in range(4)) + "<li>More</li><li><a href=y>Last</a></li></div>"
+    assert main_text(menu + plain) == "\n\n".join([(LINE * 3).strip(), "See the full table here", (LINE * 3).strip()])
+    for html_text, decided in ((page, "It did not last."), (menu + plain, "More"), (menu + plain, "See the full table here")):
+        found = blocks(html_text)
+        at = [b.text for b in found].index(decided)
+        assert label(found)[at] != (costs(found)[at] > 0)
+
+
+def test_names_of_other_subjects_are_half_a_sign():
+    for name, keep in (("social-history", True), ("cookie-recipe", True), ("site-footer", False), ("cookie_bar", False),
+                       ("user-comments", False), ("ad", False), ("adhesive", True)):
+        assert (LINE.strip() in main_text(f"<article><p>{LINE}</p><div class='{name}'><p>{LINE * 3} {name}</p></div></article>").split("\n\n"))
+        assert (name in main_text(f"<article><p>{LINE}</p><div class='{name}'><p>{LINE * 3} {name}</p></div></article>")) == keep, name
+
+
+def test_time_grows_with_the_length_of_a_page():
+    items = [f"item {i}" for i in range(50_000)]
+    began = time.process_time()
+    assert main_text("<main><ul><li>" + "<li>".join(items) + "</ul></main>") == "\n\n".join(items)
+    assert time.process_time() - began < 60  # about 2 seconds; searching all blocks again for each took over 20 minutes
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(60):

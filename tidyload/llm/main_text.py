@@ -27,27 +27,44 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table tbody td tfoot th thead tr
 ul""".split())
+_LINES = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th".split())  # these hold one block of text
 _CLOSES_P = _BLOCKS - {"body", "html", "td", "th", "tr", "tbody", "thead", "tfoot", "li", "dd", "dt"}
 _BOILERPLATE = frozenset("nav footer aside form menu dialog search".split())
-_BAD = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|captcha|comments?|consent|cookies?|copyright|disqus|disclaimer
+#: Parts of class names that mark what is not the article.
+_BAD = re.compile(r"""ads?|advert\w*|banner|breadcrumbs?|byline|captcha|comments?|consent|cookies?|copyright|disqus|disclaimer
     |footer|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|replies
-    |reply|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widget)(?:$|[\s_-])""", re.I | re.X)
+    |reply|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widget""", re.I | re.X)
+_READERS = frozenset("comment comments disqus replies reply respond".split())
+#: Parts that say where or how something is shown, not what it is.
+_NEUTRAL = frozenset("""area bar block body bottom box button col column container content global group holder inner item items js left link links
+    list main outer page panel primary right row secondary section site slot text title top unit user wrap wrapper""".split())
 _GOOD = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
 
 
 class Block(NamedTuple):
     text: str
-    parent: int  # number of the element that holds it
+    parent: int  # number of the element that holds it and its siblings
     content: bool  # inside article, main or an element named as content
-    boilerplate: bool  # inside an element for menus, notices, comments and the like
+    boilerplate: float  # how surely it is inside an element for menus, notices, comments and the like, up to 1
     heading: bool
     linked: float  # part of the text in links
 
 
+def _unwanted(hint: str) -> float:
+    """How surely the names of an element mark boilerplate: half if a name has another subject, as in ``social-history``."""
+    most = 0.0
+    for name in hint.lower().split():
+        parts = [p for p in re.split(r"[\W_]+", name) if p]
+        if any(_BAD.fullmatch(p) for p in parts):
+            other = any(not _BAD.fullmatch(p) and p not in _NEUTRAL and not p.isdigit() for p in parts)
+            most = max(most, 0.5 if other and _READERS.isdisjoint(parts) else 1.0)
+    return most
+
+
 def blocks(html: str) -> list[Block]:
     """Text blocks in page order. Unclosed and stray tags are handled as browsers do in the usual cases."""
     out: list[Block] = []
-    stack: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]  # name, number, content, boilerplate, skipped
+    stack: list[tuple[str, int, bool, float, bool]] = [("", 0, False, 0.0, False)]  # name, number, content, boilerplate, skipped
     parts: list[str] = []
     number = at = links = linked = 0
 
@@ -55,7 +72,8 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            _, parent, content, boilerplate, _ = next((e for e in reversed(stack) if e[0] in _BLOCKS), stack[0])
+            _, _, content, boilerplate, _ = next((e for e in reversed(stack) if e[0] in _BLOCKS), stack[0])
+            parent = next((e for e in reversed(stack) if e[0] in _BLOCKS and e[0] not in _LINES), stack[0])[1]
             heading = any(e[0] in ("h1", "h2", "h3", "h4", "h5", "h6") for e in stack)
             out.append(Block(text, parent, content, boilerplate, heading, min(linked / len(text), 1.0)))
         parts.clear()
@@ -104,10 +122,13 @@ def blocks(html: str) -> list[Block]:
             links += name == "a"
             _, _, content, boilerplate, skipped = stack[-1]
             hint = " ".join(x.strip("\"'") for x in _HINT.findall(tag[3])) if tag[3].strip() else ""
-            if name in ("article", "main") or hint and _GOOD.search(hint) and not _BAD.search(hint):
+            unwanted = _unwanted(hint) if hint else 0.0
+            if name in ("article", "main") or hint and _GOOD.search(hint) and not unwanted:
                 content = True
-            if name in _BOILERPLATE or name == "header" and not content or hint and _BAD.search(hint) and name not in ("body", "html", "article", "main"):
-                boilerplate = True
+            if name in _BOILERPLATE or name == "header" and not content:
+                boilerplate = 1.0
+            elif name not in ("body", "html", "article", "main"):
+                boilerplate = max(boilerplate, unwanted)
             number += 1
             hidden = name in _SKIPPED or bool(re.search(r"\shidden(?:[\s=]|$)|display:\s*none", tag[3], re.I))
             if name in _RAW:
@@ -120,15 +141,17 @@ def blocks(html: str) -> list[Block]:
 def costs(page: list[Block]) -> list[float]:
     """How much cheaper each block is as content than as boilerplate."""
     framed = any(b.content and not b.boilerplate for b in page)
-    return [(5.0 if b.content else -3.0 if framed else 0.5) - 12.0 * b.boilerplate - 2.5 * b.linked * (not b.content)
-            + min(len(b.text), 400) / 200 + 0.5 * b.heading for b in page]
+    return [(5.0 if b.content else -3.0 if framed else 0.5) - 11.0 * b.boilerplate
+            - 2.5 * b.linked * (not b.content or b.boilerplate > 0) + min(len(b.text), 400) / 200 + 0.5 * b.heading for b in page]
 
 
-def label(page: list[Block], near: float = 0.4, siblings: float = 0.4) -> list[bool]:
+def label(page: list[Block], near: float = 0.1, siblings: float = 1.0) -> list[bool]:
     """Which blocks are content: the source's side of a minimum cut.
 
     A block's cost is an edge from the source or to the sink; blocks next to each other are joined by an
-    edge of capacity ``near``, and successive blocks of one parent by one of ``siblings``.
+    edge of capacity ``near``, and successive blocks of one parent by one of ``siblings``. So a short line
+    goes with the paragraphs around it. Blocks from which a search finds no way to the sink are content for
+    good and left out of later searches, which keeps the time for long pages in proportion to their length.
     """
     excess = costs(page)
     edges: list[dict[int, float]] = [{} for _ in page]
@@ -139,19 +162,22 @@ def label(page: list[Block], near: float = 0.4, siblings: float = 0.4) -> list[b
                 edges[i][j] = edges[i].get(j, 0.0) + weight
                 edges[j][i] = edges[j].get(i, 0.0) + weight
         last[block.parent] = i
+    content = [False] * len(page)
     for source in [i for i, e in enumerate(excess) if e > 0]:
-        while excess[source] > 0:  # augment along the shortest path to a block that still takes flow
+        while excess[source] > 1e-9 and not content[source]:  # augment along the shortest path to a block that still takes flow
             came, queue, sink = {source: source}, deque([source]), -1
             while queue and sink < 0:
                 i = queue.popleft()
                 for j, left in edges[i].items():
-                    if left > 1e-9 and j not in came:
+                    if left > 1e-9 and j not in came and not content[j]:
                         came[j] = i
                         if excess[j] < -1e-9:
                             sink = j
                             break
                         queue.append(j)
             if sink < 0:
+                for i in came:
+                    content[i] = True
                 break
             path = [sink]
             while path[-1] != source:
@@ -162,14 +188,7 @@ def label(page: list[Block], near: float = 0.4, siblings: float = 0.4) -> list[b
                 edges[a][b] += flow
             excess[source] -= flow
             excess[sink] += flow
-    content = {i for i, e in enumerate(excess) if e > 1e-9}
-    queue = deque(content)
-    while queue:
-        for j, left in edges[queue.popleft()].items():
-            if left > 1e-9 and j not in content:
-                content.add(j)
-                queue.append(j)
-    return [i in content for i in range(len(page))]
+    return content
 
 
 def main_text(html: str | None) -> str:
