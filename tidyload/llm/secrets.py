@@ -19,24 +19,56 @@ ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^([A-Za-z]
            r"(?i)example|sample|placeholder|0123456789|abcdefgh")
 #: Candidates of one alphabet, and the entropy that about 99 of 100 random strings of 20 of its characters reach.
 ALPHABETS = ((r"^[A-Z0-9]+=*$", 3.3), (r"^[a-z0-9]+$", 3.4), (r"^[A-Za-z0-9]+=*$", 3.6))
-_SPANS = "array<struct<start: bigint, kind: int, stop: bigint>>"
+_SPAN = "struct<start: bigint, kind: int, stop: bigint, first: bigint, last: bigint>"
 
 
 def _literal(pattern: str) -> str:
     return "r'" + pattern.replace("'", r"\x27") + "'"
 
 
-def _spans(kind: int, pattern: str, valid: str = "true") -> str:
-    """SQL for the spans of all matches in ``text`` for which ``valid`` holds; ``x.`1` `` is the match."""
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _carry(items: str, kind: str, start: str, after: str, item: str, block: int = 256) -> str:
+    """SQL for ``item`` of every ``x`` of ``items``, nulls left out; ``s.at`` is ``start``, then ``after`` the one before.
+
+    Each append copies an array, so results are gathered by blocks: the time stays in proportion to the items.
+    """
+    within = f"""aggregate(b, named_struct('at', t.at, 'out', CAST(array() AS array<{kind}>)),
+        (s, x) -> named_struct('at', {after}, 'out', array_append(s.out, {item})))"""
+    return _let("m", items, f"""array_compact(flatten(aggregate(
+        transform(sequence(0, size(m) div {block}), k -> slice(m, k * {block} + 1, {block})),
+        named_struct('at', {start}, 'out', CAST(array() AS array<array<{kind}>>)),
+        (t, b) -> {_let("r", within, "named_struct('at', r.at, 'out', array_append(t.out, r.out))")},
+        t -> t.out)))""")
+
+
+def _spans(kind: int, pattern: str, valid: str = "true", text: str = "text", start: str = "named_struct('c', 0L, 'b', 0L)") -> str:
+    """SQL for the spans of all matches in ``text`` for which ``valid`` holds; ``x.`1` `` is the match.
+
+    A span has its start and stop in code points and in bytes (first and last), counted on from ``start``.
+    """
+    p = _literal(pattern)
+    return f"""CASE WHEN {text} RLIKE {p} THEN {_carry(
+        f"arrays_zip(split({text}, {p}, -1), regexp_extract_all({text}, {p}, 0))", _SPAN, start,
+        "named_struct('c', s.at.c + length(x.`0`) + coalesce(length(x.`1`), 0), "
+        "'b', s.at.b + octet_length(x.`0`) + coalesce(octet_length(x.`1`), 0))",
+        f"""CASE WHEN x.`1` IS NOT NULL AND {valid} THEN named_struct(
+            'start', s.at.c + length(x.`0`), 'kind', {kind}, 'stop', s.at.c + length(x.`0`) + length(x.`1`),
+            'first', s.at.b + octet_length(x.`0`), 'last', s.at.b + octet_length(x.`0`) + octet_length(x.`1`)) END""")}
+        ELSE CAST(array() AS array<{_SPAN}>) END"""
+
+
+def _between(pattern: str) -> str:
+    """SQL for the stretches of ``text`` between matches of ``pattern``, each with the place ``at`` which it starts."""
     p = _literal(pattern)
-    return f"""CASE WHEN text RLIKE {p} THEN aggregate(
-        arrays_zip(split(text, {p}, -1), regexp_extract_all(text, {p}, 0)),
-        named_struct('at', 0L, 'spans', CAST(array() AS {_SPANS})),
-        (s, x) -> named_struct('at', s.at + length(x.`0`) + coalesce(length(x.`1`), 0), 'spans',
-            CASE WHEN x.`1` IS NOT NULL AND {valid} THEN array_append(s.spans, named_struct(
-                'start', s.at + length(x.`0`), 'kind', {kind}, 'stop', s.at + length(x.`0`) + length(x.`1`)))
-            ELSE s.spans END),
-        s -> s.spans) ELSE CAST(array() AS {_SPANS}) END"""
+    return _carry(f"arrays_zip(split(text, {p}, -1), regexp_extract_all(text, {p}, 0))",
+                  "struct<text: string, at: struct<c: bigint, b: bigint>>", "named_struct('c', 0L, 'b', 0L)",
+                  "named_struct('c', s.at.c + length(x.`0`) + coalesce(length(x.`1`), 0), "
+                  "'b', s.at.b + octet_length(x.`0`) + coalesce(octet_length(x.`1`), 0))",
+                  "named_struct('text', x.`0`, 'at', s.at)")
 
 
 def entropy(text: str, window: int) -> str:
@@ -68,16 +100,18 @@ def secret_spans(window: int = 20, hex_bits: float = 3.0, other_bits: float = 3.
 
     Kinds are values assigned to a telling name (6 characters or more), access keys, long lower-case hex
     strings, and other candidates in which ``window`` characters in a row reach ``hex_bits`` (hex digits
-    only), the bits of the first of ``alphabets`` that matches, or else ``other_bits`` of entropy each. Candidates that match an ``allowed`` pattern or overlap one
-    of the other kinds are left out.
+    only), the bits of the first of ``alphabets`` that matches, or else ``other_bits`` of entropy each.
+    Candidates are looked for between assigned values; those that hold one of the other kinds or match an
+    ``allowed`` pattern are left out before their entropy is computed. The time grows with the length of
+    the text, however many secrets it holds.
     """
-    no = " AND ".join(f"NOT x.`1` RLIKE {_literal(p)}" for p in allowed) or "true"
+    no = " AND ".join(f"NOT x.`1` RLIKE {_literal(p)}" for p in (ACCESS, HEX, *allowed))
     limits = " ".join(f"WHEN x.`1` RLIKE {_literal(p)} THEN {b}D" for p, b in ((r"^[0-9a-fA-F]+$", hex_bits), *alphabets))
     bits = f"CASE {limits} ELSE {other_bits}D END"
     base = [_spans(0, ASSIGN, f"length(regexp_extract(x.`1`, {_literal(ASSIGN)}, 2)) >= 6"), _spans(1, ACCESS), _spans(2, HEX)]
-    random = _spans(3, CANDIDATE, f"{no} AND {entropy('x.`1`', window)} >= {bits}")
-    return F.expr(f"""aggregate(array(concat({', '.join(base)})), CAST(array() AS {_SPANS}), (t, b) ->
-        array_sort(concat(b, filter({random}, e -> NOT exists(b, o -> o.start < e.stop AND e.start < o.stop)))))""")
+    random = _spans(3, CANDIDATE, f"{no} AND {entropy('x.`1`', window)} >= {bits}", "p.text", "p.at")
+    return F.expr(f"""array_sort(concat({', '.join(base)}, CASE WHEN text RLIKE {_literal(CANDIDATE)}
+        THEN flatten(transform({_between(ASSIGN)}, p -> {random})) ELSE CAST(array() AS array<{_SPAN}>) END))""")
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -94,10 +128,11 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     while name in docs.columns:
         name = f"_{name}"
     kept = docs.withColumn(name, secret_spans())
-    text = F.expr(f"""CASE WHEN size(`{name}`) > 0 THEN aggregate(`{name}`, named_struct('out', '', 'at', 0L),
-        (s, x) -> CASE WHEN x.start < s.at THEN named_struct('out', s.out, 'at', greatest(s.at, x.stop))
-                  ELSE named_struct('out', concat(s.out, substring(text, int(s.at + 1), int(x.start - s.at)), '{mark}'), 'at', x.stop) END,
-        s -> concat(s.out, substring(text, int(s.at + 1)))) ELSE text END""")
+    pieces = _carry(f"`{name}`", "string", "0L", "greatest(s.at, x.last)",
+                    f"CASE WHEN x.first >= s.at THEN concat(CAST(substring(bytes, int(s.at + 1), int(x.first - s.at)) AS string), '{mark}') END")
+    rest = f"CAST(substring(bytes, int(array_max(transform(`{name}`, x -> x.last)) + 1)) AS string)"
+    text = F.expr(f"""CASE WHEN size(`{name}`) > 0
+        THEN {_let("bytes", "CAST(text AS binary)", f"concat(array_join({pieces}, ''), {rest})")} ELSE text END""")
     kept = kept.withColumn("text", text)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.expr(f"if(size(`{name}`) > 0, length(text), n_chars)")
