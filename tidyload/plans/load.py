@@ -261,8 +261,11 @@ def merged_orders(stored: DataFrame, order_updates: DataFrame) -> DataFrame:
     A matched order takes each non-null value of its update; an unmatched id is inserted; orders without
     updates are unchanged.
     """
-    u = latest_updates(order_updates)
-    u = u.select("order_id", *[F.col(c).alias(f"u_{c}") for c in ORDER_COLUMNS[1:]], "last_update_file")
+    return _apply(latest_updates(order_updates), stored)
+
+
+def _apply(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    u = updates.select("order_id", *[F.col(c).alias(f"u_{c}") for c in ORDER_COLUMNS[1:]], "last_update_file")
     stored = stored.withColumn("s_present", F.lit(True))
     j = stored.join(u, stored["order_id"] == u["order_id"], "full_outer")
     return j.select(
@@ -276,13 +279,30 @@ def merged_orders(stored: DataFrame, order_updates: DataFrame) -> DataFrame:
 def merge_order_updates(order_updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert the latest update per order id into the stored orders table (see :func:`merged_orders`).
 
-    The merged table is written as a new version that then takes the stored one's place, so a stop leaves
-    either of them whole; the merged rows (with ``last_update_file``) are returned. Re-applying the same
-    updates gives the same table.
+    Stored orders are kept in parts by purchase month. Only months that hold an updated order, or receive
+    one, are written anew, together with orders appended since the last merge; of the others no more than
+    ids and purchase times are read, to find these months. The new parts become current at once, so a stop
+    leaves the old or the new table whole. Re-applying the same updates gives the same table. All merged
+    orders are returned, with ``last_update_file``.
     """
-    staged = stage(merged_orders(warehouse.read("orders", ORDERS), order_updates))
-    warehouse.replace("orders", conform(staged, ORDERS))
-    return staged
+    month = F.coalesce(F.date_format("order_purchase_timestamp", "yyyy-MM"), F.lit("none"))
+    updates = stage(latest_updates(order_updates))
+    settled = set(warehouse.parts("orders")) - {""}
+
+    def months(df: DataFrame) -> set[str]:
+        return {r.month for r in df.select(month.alias("month")).distinct().collect()}
+
+    def untouched(parts: set[str]) -> DataFrame:
+        return warehouse.read("orders", ORDERS, parts).withColumn("last_update_file", F.lit(None).cast("string"))
+
+    updated = months(warehouse.read("orders", ORDERS, settled).join(updates.select("order_id"), "order_id", "left_semi"))
+    merged = stage(_apply(updates, warehouse.read("orders", ORDERS, updated | {""})))
+    receiving = months(merged) - updated
+    written = merged.unionByName(untouched(settled & receiving))
+    whole = merged.unionByName(untouched(settled - updated))
+    warehouse.replace_parts("orders", conform(written, ORDERS).withColumn("purchase_month", month), "purchase_month",
+                            updated | receiving)
+    return whole
 
 
 def repair_stale_orders(order_feed: DataFrame, order_updates: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -69,18 +69,32 @@ def bind_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 _VERSIONS = "table_versions"
+_VERSION_SCHEMA = "name string, folder string, at bigint, part string"
 
 
 class Warehouse:
-    """A folder of Parquet tables, one sub-folder per table name."""
+    """A folder of Parquet tables, one sub-folder per table name.
+
+    A table that :meth:`replace_parts` has written consists of several folders: one per part, and one
+    (part ``""``) that takes the rows appended since.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current: dict[str, str] = {}
+        self._current: dict[str, dict[str, str]] = {}
         if self.exists(_VERSIONS):
-            for row in self.read(_VERSIONS).orderBy("at").collect():
-                self._current[row.name] = row.folder
+            for row in spark.read.schema(_VERSION_SCHEMA).parquet(self.path(_VERSIONS)).orderBy("at").collect():
+                self._note(row.name, row.folder, row.part)
+
+    def _note(self, name: str, folder: str | None, part: str | None) -> None:
+        """Take over one record: a whole new table without a part, else a part, which is gone without a folder."""
+        if part is None:
+            self._current[name] = {"": folder}
+        elif folder is None:
+            self._current.setdefault(name, {}).pop(part, None)
+        else:
+            self._current.setdefault(name, {})[part] = folder
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, specs: dict[str, TableSpec]) -> "Warehouse":
@@ -90,8 +104,13 @@ class Warehouse:
             wh.write(name, spark.createDataFrame([], spec.stored_schema()), "overwrite")
         return wh
 
+    def parts(self, name: str) -> dict[str, str]:
+        """The folder of each part of a table; one that was never split has only part ``""``."""
+        return {part: f"{self.root}/{folder}" for part, folder in self._current.get(name, {"": name}).items()}
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{self._current.get(name, name)}"
+        """The folder that appended rows go to."""
+        return self.parts(name)[""]
 
     def exists(self, name: str) -> bool:
         try:
@@ -102,16 +121,20 @@ class Warehouse:
                 return False
             raise  # a table that cannot be read is not an empty one
 
-    def read(self, name: str, spec: TableSpec | None = None) -> DataFrame:
-        """The table's rows; an absent table reads as empty when its spec is given."""
+    def read(self, name: str, spec: TableSpec | None = None, parts: set[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some ``parts``; an absent table reads as empty when its spec is given."""
+        folders = [folder for part, folder in self.parts(name).items() if parts is None or part in parts]
         if spec is not None:
-            if not self.exists(name):
+            if not folders or not self.exists(name):
                 return self.spark.createDataFrame([], spec.stored_schema())
-            return self.spark.read.schema(spec.stored_schema()).parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+            return self.spark.read.schema(spec.stored_schema()).parquet(*folders)
+        return self.spark.read.parquet(*folders)
 
     def write(self, name: str, df: DataFrame, mode: str = "append") -> None:
-        df.write.mode(mode).parquet(self.path(name))
+        if mode == "overwrite" and len(self.parts(name)) > 1:
+            self.replace(name, df)
+        else:
+            df.write.mode(mode).parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Write a new version of one table and make it the current one (see :meth:`replace_all`)."""
@@ -126,10 +149,27 @@ class Warehouse:
         folders = {name: f"{name}-{uuid.uuid4().hex[:12]}" for name in tables}
         for name, df in tables.items():
             df.write.parquet(f"{self.root}/{folders[name]}")
+        self._switch([(name, folder, None) for name, folder in folders.items()])
+
+    def replace_parts(self, name: str, df: DataFrame, part: str, parts: set[str]) -> None:
+        """Replace ``parts`` of a table, and all rows appended since the last time, by the rows of ``df``.
+
+        Column ``part`` of ``df`` names the part of each row and is not stored; its values are among
+        ``parts``, fit for folder names and never empty. Other parts are not touched. As with
+        :meth:`replace_all`, one record makes the new parts current together.
+        """
+        folder = f"{name}-{uuid.uuid4().hex[:12]}"
+        df.hint("rebalance", part).write.partitionBy(part).parquet(f"{self.root}/{folder}")
+        df.drop(part).limit(0).write.parquet(f"{self.root}/{folder}-new")
+        filled = {r[0] for r in df.select(part).distinct().collect()}
+        self._switch([(name, f"{folder}-new", ""),
+                      *[(name, f"{folder}/{part}={p}" if p in filled else None, p) for p in sorted(parts)]])
+
+    def _switch(self, records: list[tuple[str, str | None, str | None]]) -> None:
         at = time.time_ns()
-        self.write(_VERSIONS, self.spark.createDataFrame([(*x, at) for x in folders.items()], "name string, folder string, at bigint")
-                   .coalesce(1))
-        self._current.update(folders)
+        self.write(_VERSIONS, self.spark.createDataFrame([(n, f, at, p) for n, f, p in records], _VERSION_SCHEMA).coalesce(1))
+        for record in records:
+            self._note(*record)
 
 
 def read_table(spark: SparkSession, target: str, columns: list[str] | None = None,
