@@ -1,8 +1,8 @@
-"""A merge of order updates writes only the months it changes, and the table stays the merged one."""
+"""Stored tables: a merge of updates writes only the months it changes; an append creates a missing table."""
 
 from tidyload.datasets import FEED_SCHEMAS, ORDERS, STORED
 from tidyload.plans import load
-from tidyload.sources.tables import Warehouse, conform
+from tidyload.sources.tables import Warehouse, append, conform
 
 
 def updates(spark, *rows):
@@ -53,3 +53,15 @@ def test_only_changed_months_are_written(spark, scratch):
     assert content(again.read("orders")) == want and again.parts("orders")["2021-05"] == second["2021-05"]
     again.write("orders", orders(spark, ("z", "new", None)), "overwrite")
     assert content(Warehouse(spark, f"{scratch}/w").read("orders")) == [("z", "new", "None")]
+
+
+def test_append_creates_a_missing_table(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/w")
+    assert not wh.exists("orders") and wh.read("orders", ORDERS).count() == 0
+    row = ("a", "c", "new", *["2021-01-05 00:00:00"] * 5)
+    batch = spark.createDataFrame([row], ", ".join(f"{c} string" for c in ORDERS.column_names))
+    batch = batch.select(*[batch[c.name].cast(c.batch_type) for c in ORDERS.columns])
+    assert not append(batch.limit(0), wh, ORDERS).written and not wh.exists("orders")
+    assert append(batch, wh, ORDERS).written
+    assert [f.dataType for f in wh.read("orders").schema] == [f.dataType for f in conform(batch, ORDERS).schema]
+    assert wh.read("orders").count() == 1

@@ -43,10 +43,5 @@ def normalize_missing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace nulls (and NaN in float columns) by a default per column; missing columns fail."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    exprs = {}
-    for c, v in defaults.items():
-        col = F.col(f"`{c}`")
-        if types[c].simpleString() in ("double", "float"):
-            col = F.nanvl(col, F.lit(None).cast(types[c]))
-        exprs[c] = F.coalesce(col, F.lit(v).cast(types[c]))
-    return _replace(df, exprs)
+    return _replace(normalize_missing(df, defaults),
+                    {c: F.coalesce(F.col(f"`{c}`"), F.lit(v).cast(types[c])) for c, v in defaults.items()})

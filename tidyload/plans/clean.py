@@ -29,6 +29,7 @@ from tidyload.datasets import (
     REVIEW_COLUMNS,
 )
 from tidyload.functions import parse_amount, parse_timestamp, parse_whole, without_token
+from tidyload.operators.clean import fill_defaults
 from tidyload.operators.dedup import first_per_key
 from tidyload.operators.integrity import keep_referenced
 from tidyload.plans import sqltext as _q
@@ -111,15 +112,7 @@ def typed_payments(raw: DataFrame) -> DataFrame:
 
 def filled_payments(raw: DataFrame) -> DataFrame:
     """Typed payments with a missing sequence or instalment count as 0 and a missing amount as 0.00."""
-    t = typed_payments(raw)
-    return t.select(
-        *lineage(raw),
-        "order_id",
-        F.coalesce("payment_sequential", F.lit(0).cast("bigint")).alias("payment_sequential"),
-        "payment_type",
-        F.coalesce("payment_installments", F.lit(0).cast("bigint")).alias("payment_installments"),
-        F.coalesce("payment_value", F.lit(0).cast("decimal(18,2)")).alias("payment_value"),
-    )
+    return fill_defaults(typed_payments(raw), {"payment_sequential": 0, "payment_installments": 0, "payment_value": 0})
 
 
 def dedup_payments(raw: DataFrame) -> DataFrame:
@@ -135,16 +128,17 @@ def clean_payments(raw: DataFrame, parent_ids: DataFrame) -> DataFrame:
 def typed_reviews(raw: DataFrame) -> DataFrame:
     """Lineage plus typed, filled review columns; title and message kept exactly."""
     n = _nulled(raw, REVIEW_COLUMNS)
-    return n.select(
+    typed = n.select(
         *lineage(raw),
         "review_id",
         "order_id",
-        F.coalesce(parse_whole("review_score", "review_score", to="int"), F.lit(0)).alias("review_score"),
+        parse_whole("review_score", "review_score", to="int").alias("review_score"),
         "review_comment_title",
         "review_comment_message",
         parse_timestamp("review_creation_date").cast("date").alias("review_creation_date"),
         parse_timestamp("review_answer_timestamp").alias("review_answer_timestamp"),
     )
+    return fill_defaults(typed, {"review_score": 0})
 
 
 def dedup_reviews(raw: DataFrame) -> DataFrame:
