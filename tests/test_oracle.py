@@ -6,7 +6,7 @@ import pytest
 
 import oracle
 from tidyload import jobs
-from tidyload.plans import audits, checks, clean, customers, reports, snapshots
+from tidyload.plans import audits, checks, clean, customers, finance, outlook, reports, snapshots
 from tidyload.sources import archive
 
 CASES = {
@@ -66,6 +66,9 @@ CASES = {
     "order_backlog_by_month": (jobs.order_backlog_by_month, snapshots.ORDER_BACKLOG_SQL),
     "compact_landed_files": (jobs.compact_landed_files, archive.COMPACT_LANDED_FILES_SQL),
     "publish_order_changes": (jobs.publish_order_changes, snapshots.ORDER_CHANGES_SQL),
+    "installment_receivables_by_month": (jobs.installment_receivables_by_month, finance.INSTALLMENT_RECEIVABLES_SQL),
+    "revenue_restatements": (jobs.revenue_restatements, finance.REVENUE_RESTATEMENTS_SQL),
+    "delivery_time_survival": (jobs.delivery_time_survival, outlook.DELIVERY_TIME_SURVIVAL_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]

@@ -65,3 +65,13 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 def as_utc_instant(c: Column | str) -> Column:
     """A zone-less timestamp read as UTC wall time, as a zoned ``timestamp`` (for watermarks)."""
     return F.timestamp_micros(ntz_micros(c))
+
+
+def month_number(c: Column | str) -> Column:
+    """Months since year 0, so that months can be compared, added and counted."""
+    return F.year(_col(c)) * 12 + F.month(_col(c)) - 1
+
+
+def month_text(number: Column | str) -> Column:
+    """A :func:`month_number` as ``yyyy-MM``."""
+    return F.format_string("%04d-%02d", F.floor(_col(number) / 12), _col(number) % 12 + 1)

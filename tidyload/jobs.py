@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyload.plans.checks import Batches
-from tidyload.plans import approx, audits, catalog, checks, clean, customers, history, load, models, reports, snapshots
+from tidyload.plans import (approx, audits, catalog, checks, clean, customers, finance, history, load, models, outlook, reports,
+                            snapshots)
 from tidyload.session import new_run_dir
 from tidyload.sources import archive, export
 from tidyload.sources.feeds import Tables
@@ -383,6 +384,34 @@ def publish_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.order_changes(clean.stored_orders(t.order_store, t.order_feed), t.order_updates)
 
 
+# Finance and planning --------------------------------------------------------------------
+
+def _latest_orders(t: Tables) -> DataFrame:
+    return load.latest_orders(t.order_store, t.order_feed, t.order_updates)
+
+
+def installment_receivables_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Instalments falling due per month, and the money still to come after it."""
+    return finance.installment_receivables_by_month(clean_payments(spark, folder), _latest_orders(Tables(spark, folder)))
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each purchase month's revenue grew while rows landed late."""
+    t = Tables(spark, folder)
+    return finance.revenue_restatements(t.payment_feed, t.order_feed, t.order_store)
+
+
+def delivery_time_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of orders undelivered after each day, those still under way included."""
+    t = Tables(spark, folder)
+    return outlook.delivery_time_survival(_latest_orders(t), t.order_feed, t.order_updates)
+
+
+def forecast_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected orders per day for the next four weeks, with a backtest on the last four."""
+    return outlook.forecast_daily_orders(_batches(spark, folder).stored_orders)
+
+
 # Predictions ---------------------------------------------------------------------------
 
 def predict_late_delivery(spark: SparkSession, folder: str) -> DataFrame:

@@ -305,15 +305,14 @@ def merge_order_updates(order_updates: DataFrame, warehouse: Warehouse) -> DataF
     return whole
 
 
-def repair_stale_orders(order_feed: DataFrame, order_updates: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Bring stored orders up to their latest known state, using every snapshot that has landed.
+def latest_orders(stored: DataFrame, order_feed: DataFrame, order_updates: DataFrame) -> DataFrame:
+    """The latest known state of every order, with ``repaired``, true where it differs from the stored row.
 
     The stored row is the oldest snapshot of an order; those of both feeds follow in landing order, updates
-    last on a tie. Each column takes its latest value that is not null. The repaired orders replace the
-    stored ones and are returned with ``repaired``, true where a value changed. A second run changes nothing.
+    last on a tie. Each column takes its latest value that is not null. Null order ids are left out.
     """
     landing = ["landed_at", "source_file", "source_row"]
-    stored = warehouse.read("orders", ORDERS).filter(F.col("order_id").isNotNull())
+    stored = stored.filter(F.col("order_id").isNotNull())
     feeds = [clean.typed_orders(df).filter(F.col("order_id").isNotNull())
              .select(*ORDER_COLUMNS, F.struct(*landing, F.lit(i).alias("feed")).alias("at"))
              for i, df in enumerate((order_feed, order_updates))]
@@ -322,7 +321,15 @@ def repair_stale_orders(order_feed: DataFrame, order_updates: DataFrame, warehou
     j = stored.join(landed, stored["order_id"] == landed["order_id"], "full_outer")
     latest = {c: F.coalesce(F.col(f"n_{c}"), stored[c]) for c in ORDER_COLUMNS[1:]}
     changed = reduce(lambda a, b: a | b, [~value.eqNullSafe(stored[c]) for c, value in latest.items()])
-    staged = stage(j.select(F.coalesce(stored["order_id"], landed["order_id"]).alias("order_id"),
-                            *[value.alias(c) for c, value in latest.items()], changed.alias("repaired")))
+    return j.select(F.coalesce(stored["order_id"], landed["order_id"]).alias("order_id"),
+                    *[value.alias(c) for c, value in latest.items()], changed.alias("repaired"))
+
+
+def repair_stale_orders(order_feed: DataFrame, order_updates: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Bring stored orders up to their latest known state (see :func:`latest_orders`).
+
+    The repaired orders replace the stored ones and are returned. A second run changes nothing.
+    """
+    staged = stage(latest_orders(warehouse.read("orders", ORDERS), order_feed, order_updates))
     warehouse.replace("orders", conform(staged, ORDERS))
     return staged

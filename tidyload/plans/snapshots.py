@@ -6,19 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyload.datasets import ORDER_COLUMNS, ORDER_TIMESTAMPS
+from tidyload.functions import folded, month_number, month_text
 from tidyload.plans import clean
 from tidyload.plans import sqltext as _q
 from tidyload.plans.load import latest_updates
 
-SPACE = " \t\n\v\f\r"
 CLOSED = ("delivered", "canceled", "unavailable")
 
 
-def _month(c: str):
-    """Months since year 0, so that months can be compared and counted."""
-    return F.year(c) * 12 + F.month(c) - 1
-
-
 def order_backlog_by_month(order_feed: DataFrame, order_updates: DataFrame, order_store: DataFrame) -> DataFrame:
     """Open and overdue orders and the oldest open purchase at each month's end, as known then.
 
@@ -27,22 +22,22 @@ def order_backlog_by_month(order_feed: DataFrame, order_updates: DataFrame, orde
     the orders, are spread over the months.
     """
     feeds = order_feed.unionByName(order_updates)
-    span = feeds.agg(F.min(_month("landed_at")).alias("first"), F.max(_month("landed_at")).alias("last")).first()
+    span = feeds.agg(F.min(month_number("landed_at")).alias("first"), F.max(month_number("landed_at")).alias("last")).first()
     if span.first is None:
         return order_feed.sparkSession.createDataFrame(
             [], "month string, open_orders bigint, overdue_orders bigint, oldest_purchase timestamp_ntz")
     landed = clean.typed_orders(feeds).select(
-        "order_id", _month("landed_at").alias("month"), F.struct("landed_at", "source_file", "source_row").alias("at"),
+        "order_id", month_number("landed_at").alias("month"), F.struct("landed_at", "source_file", "source_row").alias("at"),
         F.struct(*ORDER_COLUMNS[2:]).alias("order"))
     landed = landed.filter(F.col("order_id").isNotNull()).groupBy("order_id", "month").agg(F.max_by("order", "at").alias("order"))
     stored = order_store.select("order_id", F.lit(span.first - 1).alias("month"), F.struct(*ORDER_COLUMNS[2:]).alias("order"))
     until = F.coalesce(F.lead("month").over(Window.partitionBy("order_id").orderBy("month")) - 1, F.lit(span.last))
     held = (landed.unionByName(stored).withColumn("until", until)
             .select(F.greatest("month", F.lit(span.first)).alias("month"), "until", "order.*"))
-    status = F.lower(F.btrim("order_status", F.lit(SPACE)))
+    status = folded("order_status")
     opened = held.filter((F.col("month") <= F.col("until")) & F.col("order_delivered_customer_date").isNull()
                          & ~F.coalesce(status.isin(*CLOSED), F.lit(False)))
-    late = F.least(F.greatest("month", _month("order_estimated_delivery_date")), F.col("until") + 1)
+    late = F.least(F.greatest("month", month_number("order_estimated_delivery_date")), F.col("until") + 1)
     groups = (opened.groupBy("month", "until", F.when(F.col("order_estimated_delivery_date").isNotNull(), late).alias("late"))
               .agg(F.count(F.lit(1)).alias("orders"), F.min("order_purchase_timestamp").alias("oldest")))
     spread = groups.withColumn("at", F.explode(F.sequence("month", "until")))
@@ -52,7 +47,7 @@ def order_backlog_by_month(order_feed: DataFrame, order_updates: DataFrame, orde
     months = order_feed.sparkSession.range(span.first, span.last + 1).select(F.col("id").alias("at"))
     zero = F.lit(0).cast("bigint")
     return months.join(counts, "at", "left").select(
-        F.format_string("%04d-%02d", F.floor(F.col("at") / 12), F.col("at") % 12 + 1).alias("month"),
+        month_text("at").alias("month"),
         F.coalesce("open_orders", zero).alias("open_orders"), F.coalesce("overdue_orders", zero).alias("overdue_orders"), "oldest_purchase")
 
 

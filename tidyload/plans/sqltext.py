@@ -111,3 +111,13 @@ MERGED_CTES = ORDERS_CTES + [
         f"CASE WHEN s.present IS NULL THEN u.{c} ELSE coalesce(u.{c}, s.{c}) END AS {c}" for c in ORDER_COLS[1:])
     + ", u.source_file AS last_update_file FROM stored s FULL OUTER JOIN latest u ON s.order_id = u.order_id)",
 ]
+
+# The latest known state of every order, from all snapshots in the feeds.
+LATEST_CTES = [
+    TYPED_ORDERS, typed_orders_cte("typed_updates", "order_updates"),
+    """snapshots AS (SELECT *, 1 AS feed FROM typed_orders UNION ALL SELECT *, 2 FROM typed_updates
+       UNION ALL SELECT NULL, NULL, NULL, *, 0 FROM order_store)""",
+    "latest_orders AS (SELECT order_id, " + ", ".join(
+        f"last({c} ORDER BY landed_at NULLS FIRST, source_file, source_row, feed) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+        for c in ORDER_COLS[1:]) + " FROM snapshots WHERE order_id IS NOT NULL GROUP BY order_id)",
+]
