@@ -7,7 +7,7 @@ from tidyload import jobs
 from tidyload.datasets import FEED_SCHEMAS, ORDER_COLUMNS, ORDERS, PAYMENTS, STORED
 from tidyload.plans import clean, load, recover
 from tidyload.plans.snapshots import order_backlog_by_month
-from tidyload.sources.archive import compact_landed_files
+from tidyload.sources.archive import compact_landed_files, planned_files
 from tidyload.sources.feeds import Tables
 from tidyload.sources.tables import Warehouse, append
 
@@ -107,3 +107,9 @@ def test_append_creates_a_missing_table(spark, scratch):
     batch = spark.createDataFrame([("o", 1, "voucher", 1, 2)], "order_id string, payment_sequential bigint, payment_type string, payment_installments bigint, payment_value int")
     assert append(batch.withColumn("payment_value", F.col("payment_value").cast("decimal(18,2)")), wh, PAYMENTS).written
     assert wh.read("payments").schema["payment_value"].dataType.simpleString() == "decimal(10,2)"
+
+
+def test_large_feeds_are_archived_in_files_that_a_task_can_sort(spark):
+    feed = spark.range(40).select(F.concat(F.lit("file"), "id").alias("source_file"), F.expr("repeat('x', 10 << 20)").alias("text"))
+    assert planned_files(feed) == 4
+    assert planned_files(feed.limit(3), 1 << 20) == 2

@@ -12,14 +12,18 @@ from tidyload.operators.dedup import first_per_key
 from tidyload.sources.tables import Warehouse
 
 
-def planned_files(feed: DataFrame, file_bytes: int) -> int:
+#: Bytes of text in a file of the archive. One task sorts a whole file, so this also limits its memory.
+FILE_BYTES = 128 << 20
+
+
+def planned_files(feed: DataFrame, file_bytes: int = FILE_BYTES) -> int:
     """How many files of about ``file_bytes`` of text the feed fills, always fewer than have landed (if over one)."""
     size = reduce(lambda a, b: a + b, [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)).cast("bigint") for c in feed.columns])
     s = feed.agg(F.sum(size).alias("bytes"), F.count_distinct("source_file").alias("files")).first()
     return max(1, min(-(-(s.bytes or 0) // file_bytes), s.files - 1))
 
 
-def compact_landed_files(feeds: dict[str, DataFrame], archive: Warehouse, file_bytes: int = 1 << 30) -> DataFrame:
+def compact_landed_files(feeds: dict[str, DataFrame], archive: Warehouse, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write each landed row of the feeds once, as it is, and replace the archive by the result.
 
     Rows lie in landing order, so a month or a file is read back from few of the new files. All feeds are
