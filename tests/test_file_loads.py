@@ -94,3 +94,13 @@ def test_stopped_load_resumes_to_the_same_result(spark, scratch):
     assert {r.source_file: tuple(r)[1:] for r in final.collect()} == want
     assert partial <= len(stored)
     assert sorted(r.order_id for r in files.stored_orders_view(wh, state).collect()) == sorted(stored)
+
+
+def test_orders_alike_share_an_entry(spark):
+    """However many orders two files share, the passes over the files see one entry per file and kind of order."""
+    ids = spark.range(300).select(F.concat(F.lit("id"), "id").alias("order_id"), F.lit(0).alias("bad"))
+    rows = ids.withColumn("source_file", F.lit("a")).unionByName(ids.withColumn("source_file", F.lit("b")))
+    rows = rows.unionByName(spark.createDataFrame([(None, 1, "a"), (None, 1, "b")], "order_id string, bad int, source_file string"))
+    entries = files._alike(rows, ids.select("order_id").limit(100))
+    assert sorted((r.source_file, r.in_store, r.orders, r.bad) for r in entries.collect()) == [
+        ("a", False, 1, 1), ("a", False, 200, 0), ("a", True, 100, 0), ("b", False, 1, 1), ("b", False, 200, 0), ("b", True, 100, 0)]

@@ -10,8 +10,8 @@ the outcome looks sequential. It is computed in bulk instead: start by
 assuming every file loads, find the files that would then fail, drop them and
 repeat. Dropping files only turns more rows into pending ones, so the set of
 loaded files shrinks monotonically to the unique fixed point, which is
-exactly the sequential outcome. Each round is a few whole-table joins and
-aggregates (no per-file Spark jobs); rounds end when the set stops changing,
+exactly the sequential outcome. Each round joins and aggregates counted groups
+of orders (no per-file Spark jobs); rounds end when the set stops changing,
 usually after two or three.
 
 Durability: the per-file plan and the rows to load are written once under a
@@ -27,13 +27,13 @@ from __future__ import annotations
 from itertools import islice
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidyload.datasets import FILE_ORDER, ORDER_COLUMNS, ORDERS
 from tidyload.operators.dedup import first_per_key
-from tidyload.operators.integrity import flag_referenced, row_violations
+from tidyload.operators.integrity import row_violations
 from tidyload.plans import clean
 from tidyload.sources.tables import Warehouse, stage
 
@@ -48,27 +48,29 @@ FILE_STATS_SCHEMA = T.StructType([
 
 
 def plan_file_loads(order_feed: DataFrame, stored_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-file outcomes and the rows to load, as if files were loaded one by one in path order.
+    """Per-file outcomes, as if files were loaded one by one in path order, and the first row of each order in each file.
 
-    Every pass drops the files that fail given those still in, at least one a pass, until none does.
+    Every pass drops the files that fail given those still in, at least one a pass, until none does. Orders
+    that lie in the same files with the same faults share their outcome, so the passes work on one counted
+    entry for all of them instead of moving every row.
     """
     per_file = first_per_key(clean.typed_orders(order_feed), ["source_file", "order_id"], FILE_ORDER)
-    rows = stage(flag_referenced(per_file, stored_ids, "order_id", "in_store").select(
-        "source_file", *ORDER_COLUMNS, "in_store", row_violations(ORDERS).alias("bad")))
+    rows = stage(per_file.select("source_file", *ORDER_COLUMNS, row_violations(ORDERS).alias("bad")))
     raw = order_feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("raw_rows"))
+    entries = _alike(rows, stored_ids)
 
     loaded = stage(raw.select("source_file"))
     count = loaded.count()
     while True:
-        first = (rows.join(loaded, "source_file", "left_semi").filter(F.col("order_id").isNotNull())
-                 .groupBy("order_id").agg(F.min("source_file").alias("first_file")))
-        flagged = rows.join(first, "order_id", "left").withColumn(
-            "already", F.col("in_store") | F.coalesce(F.col("first_file") < F.col("source_file"), F.lit(False)))
-        stats = flagged.groupBy("source_file").agg(
-            F.count_if("already").alias("already_stored"),
-            F.count_if(~F.col("already")).alias("pending"),
-            F.coalesce(F.sum(F.when(~F.col("already"), F.col("bad"))), F.lit(0)).cast("bigint").alias("violations"))
-        now = stage(stats.filter(F.col("violations") == 0).select("source_file"))
+        first = F.min(F.when(F.col("ok"), F.col("source_file"))).over(Window.partitionBy("group"))
+        flagged = entries.join(loaded.withColumn("ok", F.lit(True)), "source_file", "left").withColumn(
+            "already", F.col("in_store") | F.coalesce(first < F.col("source_file"), F.lit(False)))
+        stats = stage(flagged.groupBy("source_file").agg(*[
+            F.coalesce(F.sum(F.when(condition, value)), F.lit(0)).cast("bigint").alias(name) for name, condition, value in (
+                ("already_stored", F.col("already"), F.col("orders")),
+                ("pending", ~F.col("already"), F.col("orders")),
+                ("violations", ~F.col("already"), F.col("orders") * F.col("bad")))]))
+        now = stats.filter(F.col("violations") == 0).select("source_file")
         n = now.count()
         if n == count:
             break
@@ -80,9 +82,29 @@ def plan_file_loads(order_feed: DataFrame, stored_ids: DataFrame) -> tuple[DataF
                     F.when(F.col("ok"), F.col("pending")).otherwise(F.lit(0)).cast("bigint").alias("loaded_rows"),
                     F.when(F.col("ok"), F.lit(0)).otherwise(F.col("violations")).cast("bigint").alias("violations"),
                     F.when(F.col("ok"), F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome")))
-    to_load = flagged.filter(~F.col("already")).join(loaded, "source_file", "left_semi").select(
-        F.col("source_file").alias("load_file"), *ORDER_COLUMNS)
-    return plan, to_load
+    return plan, rows
+
+
+def rows_to_load(rows: DataFrame, loaded: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """The ``rows`` that files in ``loaded`` add to the stored orders: each new order from its first such file."""
+    sound = rows.filter(F.col("order_id").isNotNull()).join(loaded, "source_file", "left_semi")
+    return first_per_key(sound, ["order_id"], ["source_file"]).join(stored_ids, "order_id", "left_anti")
+
+
+def _alike(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Groups of orders found in the same files with the same faults: a row per ``group`` and ``source_file``.
+
+    ``orders`` is the size of the group, ``bad`` the faults of each of its rows in the file, and ``in_store``
+    tells whether its orders are stored already. Rows without an order id belong to no other row.
+    """
+    place = F.struct("source_file", "bad")
+    found = (rows.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.sort_array(F.collect_list(place)).alias("places"))
+             .join(stored_ids.distinct().withColumn("in_store", F.lit(True)), "order_id", "left")
+             .select("places", F.coalesce("in_store", F.lit(False)).alias("in_store")))
+    nameless = rows.filter(F.col("order_id").isNull()).select(F.array(place).alias("places"), F.lit(False).alias("in_store"))
+    groups = (found.unionByName(nameless).groupBy("places", "in_store").agg(F.count(F.lit(1)).alias("orders"))
+              .withColumn("group", F.monotonically_increasing_id()))
+    return stage(groups.select("group", "orders", "in_store", F.inline("places")))
 
 
 def _complete(spark: SparkSession, state_dir: str) -> bool:
@@ -139,10 +161,14 @@ def load_files_in_order(order_feed: DataFrame, warehouse: Warehouse, state_dir:
     """
     spark = order_feed.sparkSession
     if not _complete(spark, state_dir):
-        plan, to_load = plan_file_loads(order_feed, warehouse.read("orders", ORDERS).select("order_id"))
-        stored = to_load.select("load_file", *[F.col(c.name).cast(c.stored_type).alias(c.name) for c in ORDERS.columns])
-        stored.repartitionByRange("load_file").write.mode("overwrite").parquet(f"{state_dir}/rows")
+        stored_ids = warehouse.read("orders", ORDERS).select("order_id")
+        plan, rows = plan_file_loads(order_feed, stored_ids)
         plan.write.mode("overwrite").parquet(f"{state_dir}/plan")
+        # read back, the list of files has a known size, so a short one is sent to the rows and not they to it
+        loaded = spark.read.parquet(f"{state_dir}/plan").filter("outcome = 'loaded'").select("source_file")
+        stored = rows_to_load(rows, loaded, stored_ids).select(
+            F.col("source_file").alias("load_file"), *[F.col(c.name).cast(c.stored_type).alias(c.name) for c in ORDERS.columns])
+        stored.repartitionByRange("load_file").write.mode("overwrite").parquet(f"{state_dir}/rows")
         # written last: a plan without it was cut short and is made again
         spark.range(1).write.mode("overwrite").parquet(f"{state_dir}/ready")
     plan = spark.read.schema(FILE_STATS_SCHEMA).parquet(f"{state_dir}/plan")
