@@ -104,3 +104,17 @@ def test_orders_alike_share_an_entry(spark):
     entries = files._alike(rows, ids.select("order_id").limit(100))
     assert sorted((r.source_file, r.in_store, r.orders, r.bad) for r in entries.collect()) == [
         ("a", False, 1, 1), ("a", False, 200, 0), ("a", True, 100, 0), ("b", False, 1, 1), ("b", False, 200, 0), ("b", True, 100, 0)]
+
+
+def test_load_stopped_between_plan_and_rows_starts_over(spark, scratch):
+    rows = _feed_rows(5)
+    feed = spark.createDataFrame(rows, FEED_SCHEMAS["order_feed"].simpleString().replace("timestamp_ntz", "string")) \
+        .withColumn("landed_at", F.lit("2021-07-02 00:00:00").cast("timestamp_ntz"))
+    wh = Warehouse.create(spark, os.path.join(scratch, "wh"), STORED)
+    state = os.path.join(scratch, "state")
+    cut_short = spark.createDataFrame([(rows[0][0], 1, 0, 1, 0, "loaded")], files.FILE_STATS_SCHEMA)
+    cut_short.write.parquet(f"{state}/plan")
+    assert files.stored_orders_view(wh, state).count() == 0
+    want, stored = _brute_force(rows, set())
+    assert {r.source_file: tuple(r)[1:] for r in files.load_files_in_order(feed, wh, state).collect()} == want
+    assert sorted(r.order_id for r in files.stored_orders_view(wh, state).collect()) == sorted(stored)
