@@ -5,9 +5,10 @@ import random
 from decimal import Decimal
 
 from tidyload import jobs
+from tidyload.datasets import REVIEWS
 from tidyload.plans.finance import installment_receivables_by_month
 from tidyload.plans.outlook import delivery_time_survival, forecast_daily_orders
-from tidyload.plans.withdraw import valid_tables, withdraw_landed_month
+from tidyload.plans.withdraw import _changes, valid_tables, withdraw_landed_month
 from tidyload.sources.feeds import Tables
 from tidyload.sources.tables import Warehouse
 
@@ -100,3 +101,16 @@ def test_withdrawn_rows_leave_and_a_second_run_changes_nothing(spark, data_dir,
         assert warehouse.read(child).join(orders, "order_id", "left_anti").count() == 0
     folder = warehouse.path("orders")
     assert withdraw_landed_month(*feeds, warehouse, month).count() == 0 and warehouse.path("orders") == folder
+
+
+def test_changes_tell_nulls_and_columns_apart(spark):
+    day = dt.date(2022, 3, 1)
+
+    def reviews(**texts):
+        return spark.createDataFrame([(k, "o", 1, *v, day, None) for k, v in texts.items()], REVIEWS.stored_schema())
+
+    before = reviews(same=("x", None), moved=("x", None), emptied=("x", "y"), spaced=(None, "a"), gone=(None, None))
+    after = reviews(same=("x", None), moved=(None, "x"), emptied=("x", ""), spaced=(None, "a "), fresh=(None, None))
+    changes = _changes(before, after, REVIEWS)
+    assert {r.record_id: r.change for r in changes.collect()} == {
+        "moved": "replaced", "emptied": "replaced", "spaced": "replaced", "gone": "removed", "fresh": "added"}

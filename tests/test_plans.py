@@ -5,6 +5,8 @@ import os
 import pytest
 
 from tidyload import jobs
+from tidyload.plans import load
+from tidyload.sources.feeds import Tables
 
 
 def _plan(df):
@@ -36,3 +38,14 @@ def test_scans_are_pruned(spark, folder):
     plan = jobs.orders_by_status(spark, folder)._jdf.queryExecution().sparkPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "order_feed" in line]
     assert scans and all("review_comment_message" not in s for s in scans)
+
+
+def test_judged_orders_move_once(spark, folder):
+    """Deduplicated orders meet the stored ids where they are; only the feed and the ids are moved."""
+    t = Tables(spark, folder)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _plan(load.order_outcomes(t.order_feed, t.order_store)).count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

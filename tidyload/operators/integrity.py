@@ -48,14 +48,15 @@ def orphans(child: DataFrame, parent_keys: DataFrame, on: Sequence[str]) -> Data
 
 
 def flag_referenced(child: DataFrame, parent_keys: DataFrame, on: str, flag: str,
-                    spread_by: Sequence[str] = ()) -> DataFrame:
+                    spread_by: Sequence[str] = (), distinct: bool = False) -> DataFrame:
     """All child rows with a boolean ``flag``: whether the text key ``on`` is a parent key.
 
     Rows with a null key are dealt over all tasks of the join by a hash of ``spread_by`` (by default
-    of all columns) instead of meeting in one.
+    of all columns) instead of meeting in one. Children that are ``distinct`` in ``on`` have one such row
+    at most; they are joined where their deduplication has left them, without being moved again.
     """
     known = parent_keys.select(F.col(on).alias("__parent")).filter(F.col("__parent").isNotNull()).distinct()
-    dealt = F.coalesce(on, F.concat(F.lit("null "), F.xxhash64(*(spread_by or child.columns)).cast("string")))
+    dealt = F.col(on) if distinct else F.coalesce(on, F.concat(F.lit("null "), F.xxhash64(*(spread_by or child.columns)).cast("string")))
     return (child.withColumn("__key", dealt).join(known, F.col("__key") == F.col("__parent"), "left")
             .select(*child.columns, (F.col(on).isNotNull() & F.col("__parent").isNotNull()).alias(flag)))
 

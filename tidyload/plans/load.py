@@ -162,9 +162,12 @@ def _required(spec, alias=None):
     return [F.col(c).isNull() for c in spec.required]
 
 
-def judge_orders(orders: DataFrame, stored: DataFrame) -> DataFrame:
-    """Typed orders with ``outcome``: ``loaded`` for valid new ones, else the reason to set them aside."""
-    rows = flag_referenced(orders, stored, "order_id", "__stored")
+def judge_orders(orders: DataFrame, stored: DataFrame, distinct: bool = False) -> DataFrame:
+    """Typed orders with ``outcome``: ``loaded`` for valid new ones, else the reason to set them aside.
+
+    ``distinct`` tells that no order id occurs twice, which saves moving the rows once more.
+    """
+    rows = flag_referenced(orders, stored, "order_id", "__stored", distinct=distinct)
     outcome = _first_outcome([
         ("missing_required", _any(_required(ORDERS))),
         ("too_long", _any([F.char_length("order_id") > 50, F.char_length("customer_id") > 50,
@@ -176,7 +179,7 @@ def judge_orders(orders: DataFrame, stored: DataFrame) -> DataFrame:
 
 def order_outcomes(order_feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Cleaned orders, judged."""
-    return judge_orders(clean.clean_orders(order_feed), stored).select(*ORDER_COLUMNS, "outcome")
+    return judge_orders(clean.clean_orders(order_feed), stored, distinct=True).select(*ORDER_COLUMNS, "outcome")
 
 
 def load_orders_with_quarantine(order_feed: DataFrame, warehouse: Warehouse) -> DataFrame:

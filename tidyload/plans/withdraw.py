@@ -41,9 +41,14 @@ def withdraw_landed_month(order_feed: DataFrame, payment_feed: DataFrame, review
 
 
 def _changes(before: DataFrame, after: DataFrame, spec) -> DataFrame:
-    """Keys whose row is only in one of the tables or has other values there."""
+    """Keys whose row is only in one of the tables or has other values there.
+
+    Rows are compared by a 64-bit hash of their values, so that only keys and hashes are moved. Hashing
+    passes over nulls, hence the mark for each.
+    """
     keys = list(spec.primary_key)
-    old, new = (df.select(*keys, F.struct(*spec.column_names).alias(name)) for df, name in ((before, "old"), (after, "new")))
+    values = F.xxhash64(*[x for c in spec.column_names if c not in keys for x in (F.col(c).isNull(), F.col(c))])
+    old, new = (df.select(*keys, values.alias(name)) for df, name in ((before, "old"), (after, "new")))
     change = F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "added").otherwise("replaced")
     number = F.col("payment_sequential") if spec is PAYMENTS else F.lit(None)
     return (old.join(new, keys, "full_outer").filter(~F.col("old").eqNullSafe(F.col("new")))
