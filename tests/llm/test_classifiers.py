@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from tidyload.llm import toxicity
 from tidyload.llm.quality import document_quality, score_quality
 from tidyload.llm.toxicity import document_toxicity, drop_toxic, score_toxicity
 
@@ -28,6 +29,23 @@ def test_held_out_toxicity(spark, data_dir):
     assert auc > 0.9 and accuracy > 0.93
 
 
+def test_worst_passage_looks_up_each_word_once(monkeypatch):
+    table, seen, subwords = np.random.default_rng(1).normal(size=1 << 17), [], toxicity.subwords
+    texts = ["One two, three. " * 500, "\u0130 two", "two two two three", "", None, "?!", "end", "of a text " + "one " * 20, "\u65e5\u672c three"]
+
+    def mean(word):
+        return table[subwords(word)[0]].mean()
+
+    expected = []
+    for text in texts:
+        words = toxicity._WORD.findall((text or "").lower())
+        parts = [words[i:i + 8] for i in range(0, len(words), 8)]
+        expected.append(max((sum(mean(w) for i, w in enumerate(p) if not i or w != p[i - 1]) / 8 + 0.5 for p in parts), default=-np.inf))
+    monkeypatch.setattr(toxicity, "subwords", lambda text: seen.extend(text.split()) or subwords(text))
+    assert np.allclose(toxicity.worst_passage(texts, table, 0.5), expected)
+    assert len(seen) == len(set(seen)) == 9
+
+
 def test_odd_rows(spark):
     # insults and junk made up for the test
     texts = {i: f"a plain text about number {i} and some more words" + " you utter blockhead" * (i % 2) for i in range(200)}

@@ -19,6 +19,8 @@ ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^([A-Za-z]
            r"(?i)example|sample|placeholder|0123456789|abcdefgh")
 #: Candidates of one alphabet, and the entropy that about 99 of 100 random strings of 20 of its characters reach.
 ALPHABETS = ((r"^[A-Z0-9]+=*$", 3.3), (r"^[a-z0-9]+$", 3.4), (r"^[A-Za-z0-9]+=*$", 3.6))
+#: What a text with a secret must hold, quick to look for: 20 characters of keys in a row, or a telling name's end and a sign.
+HINTS = (r"^(?:[\w+/=-]{0,19}+[^\w+/=-])*+[\w+/=-]{20}", r"""[DNTYdnty]["']?\x20*[:=]""")
 _SPAN = "struct<start: bigint, kind: int, stop: bigint, first: bigint, last: bigint>"
 
 
@@ -110,8 +112,10 @@ def secret_spans(window: int = 20, hex_bits: float = 3.0, other_bits: float = 3.
     bits = f"CASE {limits} ELSE {other_bits}D END"
     base = [_spans(0, ASSIGN, f"length(regexp_extract(x.`1`, {_literal(ASSIGN)}, 2)) >= 6"), _spans(1, ACCESS), _spans(2, HEX)]
     random = _spans(3, CANDIDATE, f"{no} AND {entropy('x.`1`', window)} >= {bits}", "p.text", "p.at")
-    return F.expr(f"""array_sort(concat({', '.join(base)}, CASE WHEN text RLIKE {_literal(CANDIDATE)}
-        THEN flatten(transform({_between(ASSIGN)}, p -> {random})) ELSE CAST(array() AS array<{_SPAN}>) END))""")
+    hints = " OR ".join(f"text RLIKE {_literal(p)}" for p in HINTS)
+    return F.expr(f"""CASE WHEN {hints} THEN array_sort(concat({', '.join(base)}, CASE WHEN text RLIKE {_literal(CANDIDATE)}
+        THEN flatten(transform({_between(ASSIGN)}, p -> {random})) ELSE CAST(array() AS array<{_SPAN}>) END))
+        ELSE CAST(array() AS array<{_SPAN}>) END""")
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyload.llm.labelled import centre, fold, sample
-from tidyload.llm.words import mix, slices
+from tidyload.llm.words import hash_words, mix, slices
 
 _BITS, _SIZE = 17, 8  # of the n-gram table: rows as a power of two, and components
 _PASSAGE = 8  # words
@@ -25,24 +24,14 @@ _WORD = re.compile("[a-z0-9\x80-\U0010ffff]+")
 FOLDS, HELD_OUT = 3, 1
 
 
-class Subwords(NamedTuple):
-    rows: np.ndarray  # of the n-gram table
-    word: np.ndarray  # number of the word each n-gram is from
-    passage: np.ndarray  # number of each word's passage
-    text: np.ndarray  # number of each passage's text
+def subwords(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Character n-grams (word ends included) of all words of a lower-case text.
 
-
-def subwords(texts: list[str | None]) -> Subwords:
-    """Character n-grams (word ends included) of all words that have letters or digits, in lower case."""
-    lower = [(t or "").lower() for t in texts]
-    codes = np.frombuffer(f" {' '.join(lower)} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    The result is each n-gram's row in the table, and the number of the word it is from.
+    """
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     inside = (codes > 127) | ((codes >= 97) & (codes <= 122)) | ((codes >= 48) & (codes <= 57))
-    start = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
     number = np.cumsum(inside[1:] & ~inside[:-1])  # words begun up to the next character
-    text = np.searchsorted(np.cumsum([1 + len(t) for t in lower]), start, "right")
-    first = np.searchsorted(text, text)
-    place = (np.arange(len(start)) - first) // _PASSAGE
-    new = np.diff(text, prepend=-1).astype(bool) | np.diff(place, prepend=-1).astype(bool)
     codes = np.where(inside, codes, 0).astype(np.uint64)
     hashes, whole, rows, words = codes, np.ones(len(codes), bool), [], []
     for n in range(2, max(_LENGTHS) + 1):
@@ -55,31 +44,33 @@ def subwords(texts: list[str | None]) -> Subwords:
             at = np.flatnonzero(whole)
             rows.append((mix(hashes[at]) >> np.uint64(64 - _BITS)).astype(np.int64))
             words.append(number[at] - 1)
-    return Subwords(np.concatenate(rows or [np.empty(0, np.int64)]), np.concatenate(words or [np.empty(0, np.int64)]),
-                    np.cumsum(new) - 1, text[new])
+    return np.concatenate(rows or [np.empty(0, np.int64)]), np.concatenate(words or [np.empty(0, np.int64)])
 
 
-def _shares(found: Subwords) -> np.ndarray:
-    """The part of each n-gram in its passage's mean.
+def worst_passage(texts: list[str | None], table: np.ndarray, bias: float) -> np.ndarray:
+    """Log odds of each text's worst passage; minus infinity for a text without words.
 
-    A passage always counts as ``_PASSAGE`` words, and a word that repeats the one before counts as none,
-    so one word weighs the same in a short, a long and a repetitive text.
+    ``table`` holds each n-gram vector's product with the softmax weights. A passage always counts as
+    ``_PASSAGE`` words, and a word that repeats the one before counts as none, so one word weighs the
+    same in a short, a long and a repetitive text. N-grams are looked up once per distinct word.
     """
-    grams = np.bincount(found.word, minlength=len(found.passage))
-    mark = np.bincount(found.word, found.rows, len(found.passage))
-    same = (np.diff(mark, prepend=-1) == 0) & (np.diff(found.passage, prepend=-1) == 0)
-    return (~same / (np.maximum(grams, 1) * _PASSAGE))[found.word]
-
-
-def passages(found: Subwords, table: np.ndarray, bias: float) -> np.ndarray:
-    """Log odds of each passage. ``table`` holds each n-gram vector's product with the softmax weights."""
-    return np.bincount(found.passage[found.word], table[found.rows] * _shares(found), len(found.text)) + bias
-
-
-def worst_passage(texts: list[str | None], table: np.ndarray, bias: float) -> np.ndarray:
-    """Log odds of each text's worst passage; minus infinity for a text without words."""
-    found, worst = subwords(texts), np.full(len(texts), -np.inf)
-    np.maximum.at(worst, found.text, passages(found, table, bias))
+    worst = np.full(len(texts), -np.inf)
+    words = hash_words(pa.array([(t or "").lower() for t in texts], pa.large_string()))
+    if not len(words.hashes):
+        return worst
+    _, example, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+    starts, ends = words.starts[example], words.ends[example] + 1
+    letters = words.data.take(_ranges(starts, ends)[0], mode="clip")
+    letters[np.cumsum(ends - starts) - 1] = ord(" ")
+    rows, owner = subwords(letters.tobytes().decode())
+    means = np.bincount(owner, table[rows]) / np.bincount(owner)
+
+    text = words.owner()
+    place = (np.arange(len(word)) - words.offsets[text]) // _PASSAGE
+    first = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 0))
+    fresh = np.diff(word, prepend=-1) != 0
+    fresh[first] = True
+    np.maximum.at(worst, text[first], np.add.reduceat(means[word] * fresh, first) / _PASSAGE + bias)
     return worst
 
 
@@ -115,7 +106,7 @@ class Model:
 
 
 def train(texts: Iterable[str], labels: np.ndarray, rounds: int = 8, batch: int = 512, seed: int = 0) -> tuple[np.ndarray, float]:
-    """Fit on labelled texts whose toxic passages are unknown; the result is for :func:`passages`.
+    """Fit on labelled texts whose toxic passages are unknown; the result is for :func:`worst_passage`.
 
     Every round takes the worst passages of each text as seen by the model so far: in toxic texts these
     are the toxic ones, in clean texts the most misleading. Random passages join them. N-grams are kept
@@ -123,11 +114,11 @@ def train(texts: Iterable[str], labels: np.ndarray, rounds: int = 8, batch: int
     """
     ids: dict[str, int] = {}
     rows = [np.array([ids.setdefault(w, len(ids)) for w in _WORD.findall(t.lower())], np.int32) for t in texts]
-    found = subwords([" ".join(ids)])
-    grams = found.rows[np.argsort(found.word, kind="stable")].astype(np.int32)
-    sizes = np.bincount(found.word, minlength=len(ids))
+    grams, parent = subwords(" ".join(ids))
+    grams = grams[np.argsort(parent, kind="stable")].astype(np.int32)
+    sizes = np.bincount(parent, minlength=len(ids))
     begin = np.concatenate([[0], np.cumsum(sizes)])
-    del found
+    del parent
     word = np.concatenate(rows)
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     place = (np.arange(len(word)) - np.searchsorted(owner, owner)) // _PASSAGE
